@@ -82,11 +82,11 @@ def response_matrices(working: DataFrame) -> DataFrame:
     per_student = cells.groupBy("student_id").agg(F.map_from_entries(F.collect_list("entry")).alias("m"))
     names = df.select("content_item_name").distinct().agg(F.array_sort(F.collect_list("content_item_name"))).scalar()
     missing = F.struct(*(F.lit(MISSING_CELL).alias(c) for c in ("score_cell", "response_cell", "ms_cell")))
-    grid = per_student.select(
+    grid = per_student.withColumn("_names", names).select(
         "student_id",
         F.explode(
             F.transform(
-                names,
+                F.col("_names"),
                 lambda n: F.struct(
                     n.alias("content_item_name"),
                     F.coalesce(F.try_element_at(F.col("m"), n), missing).alias("c"),

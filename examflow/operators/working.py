@@ -70,7 +70,7 @@ def with_tracking(df: DataFrame) -> DataFrame:
     """Add the cleaning columns that are not there yet.
 
     ``attempted`` starts as "response is neither null nor the omission code"; the original
-    response and score are saved once, so a second recode keeps the first originals.
+    response, score and status are saved once, so a second recode keeps the first originals.
     """
     cols = set(df.columns)
     add: dict[str, Column] = {}
@@ -80,6 +80,8 @@ def with_tracking(df: DataFrame) -> DataFrame:
         add["original_response"] = F.col("raw_response")
     if "original_score" not in cols:
         add["original_score"] = F.col("item_score")
+    if "original_status" not in cols:
+        add["original_status"] = F.col("item_status")
     if REJECTED_AT not in cols:
         add[REJECTED_AT] = F.lit(None).cast("int")
     if OMITTED_AT not in cols:

@@ -9,8 +9,23 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from ``name TYPE, ...`` pairs; built without a session so the module imports anywhere."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 ITEM_EVENTS = _schema(
