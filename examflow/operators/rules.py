@@ -164,34 +164,36 @@ def omit_superseded_keys(df: DataFrame, superseded: DataFrame, step: int) -> Dat
     return omit_by_version_list(df, superseded, step)
 
 
+# Row values that break ties between exposures at the same time, sitting and position.
+REPEAT_TIE_COLUMNS = (
+    "item_status", "raw_response", "item_score", "milliseconds_used", "item_submitted_timestamp",
+    "section_title", "item_section_position", "is_scored", "scored_response", "interaction_type",
+    "field_test", "is_reviewed", "milliseconds_review_total", "milliseconds_review_explanation",
+    "source_system", "history_db_id", "content_item_name",
+)
+
+
 def handle_repeat_items(df: DataFrame, step: int, mode: str = "omit") -> DataFrame:
     """Treat a student's later exposures to an item version already seen in an earlier sitting.
 
     Exposures of one (student, item version) are ordered by sitting creation time, sitting
-    id and position. ``omit`` recodes the later ones and flags them with ``repeat``;
-    ``remove`` drops them; ``ignore`` leaves everything as it is. The earliest exposure of
-    each pair is found by a partial aggregate, so an active student never lands in one task;
-    the later exposures come back to the fact table as a small per-sitting list of positions.
+    id and position, then by the remaining row values so that exactly one exposure is first.
+    ``omit`` recodes the later ones and flags them with ``repeat``; ``remove`` drops them;
+    ``ignore`` leaves everything as it is. The first exposure of each pair is a partial
+    aggregate, so an active student never lands in one task; it joins back on (student,
+    item version), a key that spreads even the most active student over many tasks.
     """
     if mode not in REPEAT_MODES:
         raise ValueError(f"repeat mode must be one of {REPEAT_MODES}, not {mode!r}")
     df = with_tracking(df)
     if mode == "ignore":
         return df
-    order = F.struct("timestamp_created", "activity_id", "item_position")
-    exposures = df.where(alive()).select(
-        "student_id", "content_item_id", "activity_id", "item_position", "timestamp_created"
-    )
-    first = exposures.groupBy("student_id", "content_item_id").agg(F.min(order).alias("_first"))
-    later = (
-        exposures.join(first, ["student_id", "content_item_id"])
-        .where(order > F.col("_first"))
-        .groupBy(*SITTING_KEY)
-        .agg(F.collect_set("item_position").alias("_repeat_positions"))
-    )
-    joined = df.join(later, SITTING_KEY, "left")
-    is_repeat = alive() & F.coalesce(F.array_contains("_repeat_positions", F.col("item_position")), F.lit(False))
-    joined = joined.withColumn("_is_repeat", is_repeat).drop("_repeat_positions")
+    ties = [c for c in REPEAT_TIE_COLUMNS if c in df.columns]
+    order = F.struct("timestamp_created", "activity_id", "item_position", *ties)
+    first = df.where(alive()).groupBy("student_id", "content_item_id").agg(F.min(order).alias("_first"))
+    joined = df.join(first, ["student_id", "content_item_id"], "left")
+    is_repeat = alive() & F.coalesce(order > F.col("_first"), F.lit(False))
+    joined = joined.withColumn("_is_repeat", is_repeat).drop("_first")
     if mode == "remove":
         return reject_rows(joined, F.col("_is_repeat"), step).drop("_is_repeat")
     recoded = recode_rows(joined, F.col("_is_repeat"), step)
