@@ -244,7 +244,12 @@ def attach_sitting_flags(working: DataFrame, side: SideTables, profile: Cleaning
         flags.append(EXCLUDED_FLAG)
     if not flags:
         return working
-    return working.join(sittings.select(*SITTING_KEY, *flags), SITTING_KEY, "left")
+    # A sitting key could carry more than one enrollment; matching on the enrollment too (nulls
+    # equal) gives each working row exactly its own flags and never multiplies rows.
+    f = sittings.select(*[F.col(c).alias(f"_f_{c}") for c in (*SITTING_KEY, "enrollment_id")], *flags)
+    on = [working[c] == f[f"_f_{c}"] for c in SITTING_KEY] + [working["enrollment_id"].eqNullSafe(f["_f_enrollment_id"])]
+    joined = working.join(f, on, "left")
+    return joined.drop(*[f"_f_{c}" for c in (*SITTING_KEY, "enrollment_id")])
 
 
 def clean_responses(working: DataFrame, side: SideTables, profile: CleaningProfile = STANDARD_PROFILE) -> CleaningResult:

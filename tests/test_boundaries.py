@@ -178,3 +178,21 @@ def test_repeat_modes(spark):
     assert surviving(rules.handle_repeat_items(df, 1, "remove")).count() == 1
     with pytest.raises(ValueError):
         rules.handle_repeat_items(df, 1, "skip")
+
+
+def test_sitting_flags_keep_row_count(spark):
+    from examflow.plans.cleaning import CleaningProfile, SideTables, attach_sitting_flags
+
+    working = spark.createDataFrame(
+        [(1, 1, 1, 100), (1, 1, 1, 101), (1, 1, 2, 100), (2, 2, 1, None), (3, 3, 1, 102)],
+        "activity_id bigint, student_id bigint, item_position int, enrollment_id bigint",
+    )
+    cohorts = spark.createDataFrame([(101, "repeat"), (101, "repeat")], "enrollment_id bigint, cohort string")
+    excluded = spark.createDataFrame([(2,)], "activity_id bigint")
+    side = SideTables(test_map=None, cohorts=cohorts, excluded_sittings=excluded)
+    out = attach_sitting_flags(working, side, CleaningProfile(cohorts=("repeat",))).collect()
+    assert len(out) == 5
+    flags = {(r.activity_id, r.item_position, r.enrollment_id): (r._cohort_repeat, r._excluded_sitting) for r in out}
+    assert flags[(1, 1, 101)] == (True, None)
+    assert flags[(1, 1, 100)] == (None, None)
+    assert flags[(2, 1, None)] == (None, True)
