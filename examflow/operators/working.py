@@ -60,9 +60,13 @@ def distinct_sittings(sittings: DataFrame) -> DataFrame:
     return sittings.distinct()
 
 
-def working_responses(responses: DataFrame, sittings: DataFrame) -> DataFrame:
-    """Distinct responses inner-joined to distinct sittings on sitting and student."""
-    sit = distinct_sittings(sittings).select(*SITTING_KEY, *SITTING_ATTRIBUTES)
+def working_responses(responses: DataFrame, sittings: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Distinct responses inner-joined to distinct sittings on sitting and student.
+
+    ``extra`` names further sitting columns (such as flags derived from side lists) to carry
+    along, so they ride on the one join of the fact table with its sittings.
+    """
+    sit = distinct_sittings(sittings).select(*SITTING_KEY, *SITTING_ATTRIBUTES, *extra)
     return distinct_responses(responses).join(sit, SITTING_KEY, "inner")
 
 

@@ -220,36 +220,49 @@ class CleaningResult:
         return spark.createDataFrame(rows, "step int, condition string, section string, sub_section string, reason string, kind string")
 
 
-def attach_sitting_flags(working: DataFrame, side: SideTables, profile: CleaningProfile) -> DataFrame:
-    """Join the sitting-level side lists (enrollment cohorts, excluded sittings) as flag columns.
+def sitting_flags(profile: CleaningProfile, side: SideTables) -> list[str]:
+    """Names of the flag columns the side lists of ``side`` give under ``profile``."""
+    flags = [_cohort_flag(c) for c in profile.cohorts] if side.cohorts is not None else []
+    return flags + ([EXCLUDED_FLAG] if side.excluded_sittings is not None else [])
+
+
+def flag_sittings(sittings: DataFrame, side: SideTables, profile: CleaningProfile) -> DataFrame:
+    """Add the sitting-level side lists (enrollment cohorts, excluded sittings) as flag columns.
 
-    The lists are matched against the small table of sitting keys and enrollments, and the
-    flags join the fact table on its partitioning key, so the fact table is not shuffled
-    by enrollment and later steps need no join of their own.
+    Each list is reduced to one row per id before the left join (all cohorts in one pass), so
+    the sittings keep their row count. Flagging the sitting dimension rather than the fact table means the flags
+    reach the responses through the join that builds the working set, with no join of
+    their own.
     """
-    sittings = working.select(*SITTING_KEY, "enrollment_id").distinct()
-    flags: list[str] = []
-    if side.cohorts is not None:
-        for cohort in profile.cohorts:
-            ids = (
-                side.cohorts.where(F.col("cohort") == F.lit(cohort))
-                .select("enrollment_id").distinct()
-                .withColumn(_cohort_flag(cohort), F.lit(True))
-            )
-            sittings = sittings.join(ids, "enrollment_id", "left")
-            flags.append(_cohort_flag(cohort))
+    if side.cohorts is not None and profile.cohorts:
+        cohort = F.col("cohort")
+        ids = (
+            side.cohorts.where(cohort.isin(*profile.cohorts))
+            .groupBy("enrollment_id")
+            .agg(*[F.max(F.when(cohort == F.lit(c), F.lit(True))).alias(_cohort_flag(c)) for c in profile.cohorts])
+        )
+        sittings = sittings.join(ids, "enrollment_id", "left")
     if side.excluded_sittings is not None:
         ex = side.excluded_sittings.select("activity_id").distinct().withColumn(EXCLUDED_FLAG, F.lit(True))
         sittings = sittings.join(ex, "activity_id", "left")
-        flags.append(EXCLUDED_FLAG)
-    if not flags:
+    return sittings
+
+
+def attach_sitting_flags(working: DataFrame, side: SideTables, profile: CleaningProfile) -> DataFrame:
+    """Flag a working set that was built without the flags (see :func:`flag_sittings`).
+
+    The flags are computed on the working set's distinct (sitting, enrollment) pairs and
+    joined back on the sitting and the enrollment (nulls equal), so a sitting key carrying
+    two enrollments gives each row exactly its own flags and never multiplies rows.
+    """
+    flags = sitting_flags(profile, side)
+    if not flags or all(f in working.columns for f in flags):
         return working
-    # A sitting key could carry more than one enrollment; matching on the enrollment too (nulls
-    # equal) gives each working row exactly its own flags and never multiplies rows.
-    f = sittings.select(*[F.col(c).alias(f"_f_{c}") for c in (*SITTING_KEY, "enrollment_id")], *flags)
+    keys = (*SITTING_KEY, "enrollment_id")
+    pairs = flag_sittings(working.select(*keys).distinct(), side, profile)
+    f = pairs.select(*[F.col(c).alias(f"_f_{c}") for c in keys], *flags)
     on = [working[c] == f[f"_f_{c}"] for c in SITTING_KEY] + [working["enrollment_id"].eqNullSafe(f["_f_enrollment_id"])]
-    joined = working.join(f, on, "left")
-    return joined.drop(*[f"_f_{c}" for c in (*SITTING_KEY, "enrollment_id")])
+    return working.join(f, on, "left").drop(*[f"_f_{c}" for c in keys])
 
 
 def clean_responses(working: DataFrame, side: SideTables, profile: CleaningProfile = STANDARD_PROFILE) -> CleaningResult:
@@ -385,10 +398,16 @@ def omission_ledger(result: CleaningResult) -> DataFrame:
 # --- Dataset jobs ------------------------------------------------------------------------------
 
 
-def prepare_responses(t: Tables, re_order: bool = True) -> DataFrame:
+def prepare_responses(
+    t: Tables, re_order: bool = True, side: SideTables | None = None, profile: CleaningProfile = STANDARD_PROFILE
+) -> DataFrame:
     """Working rows ready for cleaning: break screens removed, only versions the content file knows,
-    responses in canonical form."""
-    working = working_responses(t.responses, t.sittings)
+    responses in canonical form. With ``side``, the sittings carry the flags of its lists."""
+    if side is None:
+        working = working_responses(t.responses, t.sittings)
+    else:
+        flagged = flag_sittings(t.sittings, side, profile)
+        working = working_responses(t.responses, flagged, sitting_flags(profile, side))
     known = (
         t.item_versions.select("content_item_id", F.lower("content_item_name").alias("content_item_name"))
         .where(F.col("content_item_id").isNotNull() & F.col("content_item_name").isNotNull())
@@ -412,7 +431,8 @@ def standard_side_tables(t: Tables) -> SideTables:
 
 def run_standard_cleaning(spark: SparkSession, base_dir: str, profile: CleaningProfile = STANDARD_PROFILE) -> CleaningResult:
     t = Tables(spark, base_dir)
-    return clean_responses(prepare_responses(t), standard_side_tables(t), profile)
+    side = standard_side_tables(t)
+    return clean_responses(prepare_responses(t, side=side, profile=profile), side, profile)
 
 
 CLEANED_COLUMNS = [
