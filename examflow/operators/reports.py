@@ -5,7 +5,7 @@ Rows flagged as repeats by the repeat-item rule are left out of every report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examflow.functions.conditions import NOT_REACHED, RESPONDED, attempted_expr
@@ -149,6 +149,37 @@ def item_difficulty(working: DataFrame, item_versions: DataFrame) -> DataFrame:
     return stats.select("content_item_name", "seen", "attempted", "total_score", "mean_score", "max_points", "p_value")
 
 
+def _guarded_corr(x: Column, y: Column) -> Column:
+    """Pearson correlation, null unless both sides vary (so also null for fewer than two rows).
+
+    Built from population co-moments so that a constant side gives null instead of a
+    division error under ANSI arithmetic.
+    """
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when((F.var_pop(x) > F.lit(0)) & (F.var_pop(y) > F.lit(0)), r)
+
+
+def item_discrimination(working: DataFrame) -> DataFrame:
+    """Per item name: how well the item separates strong from weak sittings.
+
+    Each scored row is paired with its sitting's total score. ``item_total_r`` correlates
+    the item score with that total; ``item_rest_r`` with the total less the item's own
+    score, the usual corrected item-total correlation. Both are null when either side does
+    not vary. The sitting totals come from a window on the sitting key, which the cleaned
+    rows are already partitioned on; the correlations are partial aggregates per item.
+    """
+    df = without_repeats(working)
+    total = F.sum("item_score").over(Window.partitionBy(*SITTING_KEY))
+    scored = df.withColumn("_total", total).where(F.col("item_score").isNotNull())
+    x, t = F.col("item_score"), F.col("_total")
+    return scored.groupBy("content_item_name").agg(
+        F.count("*").alias("scored_rows"),
+        F.avg(x).alias("mean_score"),
+        _guarded_corr(x, t).alias("item_total_r"),
+        _guarded_corr(x, t - x).alias("item_rest_r"),
+    )
+
+
 def item_form_statistics(working: DataFrame, responses: DataFrame) -> DataFrame:
     """Per item and form: positions, attempts, exposures, summed score and dates, with the inferred key."""
     df = without_repeats(working)

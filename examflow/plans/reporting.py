@@ -46,6 +46,12 @@ def item_difficulty_after_cleaning(spark: SparkSession, base_dir: str) -> DataFr
     return R.item_difficulty(rapid_guess_and_completion(w), t.item_versions)
 
 
+def item_discrimination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item-total and item-rest correlations per item, on the same cleaned rows as the difficulty report."""
+    _, w = _working(spark, base_dir)
+    return R.item_discrimination(rapid_guess_and_completion(w))
+
+
 def sitting_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     t, w = _working(spark, base_dir)
     return S.sitting_scores(w, t.form_specs)
