@@ -222,17 +222,18 @@ class CleaningResult:
 
 def sitting_flags(profile: CleaningProfile, side: SideTables) -> list[str]:
     """Names of the flag columns the side lists of ``side`` give under ``profile``."""
-    flags = [_cohort_flag(c) for c in profile.cohorts] if side.cohorts is not None else []
-    return flags + ([EXCLUDED_FLAG] if side.excluded_sittings is not None else [])
+    return _cohort_flags(profile, side) + ([EXCLUDED_FLAG] if side.excluded_sittings is not None else [])
+
+
+def _cohort_flags(profile: CleaningProfile, side: SideTables) -> list[str]:
+    return [_cohort_flag(c) for c in profile.cohorts] if side.cohorts is not None else []
 
 
 def flag_sittings(sittings: DataFrame, side: SideTables, profile: CleaningProfile) -> DataFrame:
     """Add the sitting-level side lists (enrollment cohorts, excluded sittings) as flag columns.
 
     Each list is reduced to one row per id before the left join (all cohorts in one pass), so
-    the sittings keep their row count. Flagging the sitting dimension rather than the fact table means the flags
-    reach the responses through the join that builds the working set, with no join of
-    their own.
+    the sittings keep their row count. A flag is true or null.
     """
     if side.cohorts is not None and profile.cohorts:
         cohort = F.col("cohort")
@@ -248,32 +249,59 @@ def flag_sittings(sittings: DataFrame, side: SideTables, profile: CleaningProfil
     return sittings
 
 
-def attach_sitting_flags(working: DataFrame, side: SideTables, profile: CleaningProfile) -> DataFrame:
-    """Flag a working set that was built without the flags (see :func:`flag_sittings`).
+def sitting_flag_table(sittings: DataFrame, side: SideTables, profile: CleaningProfile) -> DataFrame:
+    """One row per flagged sitting key: the excluded flag and, per cohort, the flagged enrollments.
+
+    Built from the sitting dimension alone, keeping only sittings with some flag. Cohort
+    flags belong to an enrollment, and a sitting key could carry more than one, so the
+    table holds the set of flagged enrollments of the key rather than one flag.
+    """
+    cohorts, flags = _cohort_flags(profile, side), sitting_flags(profile, side)
+    pairs = flag_sittings(sittings.select(*SITTING_KEY, "enrollment_id").distinct(), side, profile)
+    any_flag = F.lit(False)
+    for f in flags:
+        any_flag = any_flag | F.coalesce(F.col(f), F.lit(False))
+    aggs = [F.collect_set(F.when(F.col(c), F.col("enrollment_id"))).alias(f"{c}_ids") for c in cohorts]
+    if EXCLUDED_FLAG in flags:
+        aggs.append(F.max(EXCLUDED_FLAG).alias(EXCLUDED_FLAG))
+    return pairs.where(any_flag).groupBy(*SITTING_KEY).agg(*aggs)
+
+
+def attach_sitting_flags(
+    working: DataFrame, side: SideTables, profile: CleaningProfile, sittings: DataFrame | None = None
+) -> DataFrame:
+    """Join the side-list flags to the working rows on the sitting key alone.
 
-    The flags are computed on the working set's distinct (sitting, enrollment) pairs and
-    joined back on the sitting and the enrollment (nulls equal), so a sitting key carrying
-    two enrollments gives each row exactly its own flags and never multiplies rows.
+    The flag table (see :func:`sitting_flag_table`) comes from ``sittings`` when given, else
+    from the working rows' own sitting keys. Joining on the key the working set is already
+    partitioned on moves only the small flag table; each row then reads its own
+    enrollment's cohort flags, so rows are never multiplied.
     """
     flags = sitting_flags(profile, side)
     if not flags or all(f in working.columns for f in flags):
         return working
-    keys = (*SITTING_KEY, "enrollment_id")
-    pairs = flag_sittings(working.select(*keys).distinct(), side, profile)
-    f = pairs.select(*[F.col(c).alias(f"_f_{c}") for c in keys], *flags)
-    on = [working[c] == f[f"_f_{c}"] for c in SITTING_KEY] + [working["enrollment_id"].eqNullSafe(f["_f_enrollment_id"])]
-    return working.join(f, on, "left").drop(*[f"_f_{c}" for c in keys])
-
-
-def clean_responses(working: DataFrame, side: SideTables, profile: CleaningProfile = STANDARD_PROFILE) -> CleaningResult:
+    table = sitting_flag_table(working if sittings is None else sittings, side, profile)
+    joined = working.join(table, SITTING_KEY, "left")
+    cohort_cols = {
+        c: F.when(F.array_contains(F.col(f"{c}_ids"), F.col("enrollment_id")), F.lit(True))
+        for c in _cohort_flags(profile, side)
+    }
+    return joined.withColumns(cohort_cols).drop(*[f"{c}_ids" for c in cohort_cols])
+
+
+def clean_responses(
+    working: DataFrame, side: SideTables, profile: CleaningProfile = STANDARD_PROFILE, sittings: DataFrame | None = None
+) -> CleaningResult:
     """Apply ``profile`` to the prepared working rows; the result holds the materialised tagged frame.
 
     Steps that compare a row with the other surviving rows of its student (repeat items,
     first administrations) read the tagged frame twice; the frame is materialised before
-    them, so the earlier steps are neither planned nor computed twice.
+    them, so the earlier steps are neither planned nor computed twice. ``sittings`` (the
+    sitting table) lets the side-list flags be derived without a second pass over the
+    working rows.
     """
     steps = build_steps(profile, side)
-    tagged = with_tracking(attach_sitting_flags(working, side, profile))
+    tagged = with_tracking(attach_sitting_flags(working, side, profile, sittings))
     for i, step in enumerate(steps, 1):
         if step.reads_survivors and i > 1:
             tagged = cut_lineage(tagged)
@@ -398,16 +426,10 @@ def omission_ledger(result: CleaningResult) -> DataFrame:
 # --- Dataset jobs ------------------------------------------------------------------------------
 
 
-def prepare_responses(
-    t: Tables, re_order: bool = True, side: SideTables | None = None, profile: CleaningProfile = STANDARD_PROFILE
-) -> DataFrame:
+def prepare_responses(t: Tables, re_order: bool = True) -> DataFrame:
     """Working rows ready for cleaning: break screens removed, only versions the content file knows,
-    responses in canonical form. With ``side``, the sittings carry the flags of its lists."""
-    if side is None:
-        working = working_responses(t.responses, t.sittings)
-    else:
-        flagged = flag_sittings(t.sittings, side, profile)
-        working = working_responses(t.responses, flagged, sitting_flags(profile, side))
+    responses in canonical form."""
+    working = working_responses(t.responses, t.sittings)
     known = (
         t.item_versions.select("content_item_id", F.lower("content_item_name").alias("content_item_name"))
         .where(F.col("content_item_id").isNotNull() & F.col("content_item_name").isNotNull())
@@ -431,8 +453,7 @@ def standard_side_tables(t: Tables) -> SideTables:
 
 def run_standard_cleaning(spark: SparkSession, base_dir: str, profile: CleaningProfile = STANDARD_PROFILE) -> CleaningResult:
     t = Tables(spark, base_dir)
-    side = standard_side_tables(t)
-    return clean_responses(prepare_responses(t, side=side, profile=profile), side, profile)
+    return clean_responses(prepare_responses(t), standard_side_tables(t), profile, sittings=t.sittings)
 
 
 CLEANED_COLUMNS = [

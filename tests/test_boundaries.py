@@ -190,9 +190,12 @@ def test_sitting_flags_keep_row_count(spark):
     cohorts = spark.createDataFrame([(101, "repeat"), (101, "repeat")], "enrollment_id bigint, cohort string")
     excluded = spark.createDataFrame([(2,)], "activity_id bigint")
     side = SideTables(test_map=None, cohorts=cohorts, excluded_sittings=excluded)
-    out = attach_sitting_flags(working, side, CleaningProfile(cohorts=("repeat",))).collect()
-    assert len(out) == 5
-    flags = {(r.activity_id, r.item_position, r.enrollment_id): (r._cohort_repeat, r._excluded_sitting) for r in out}
-    assert flags[(1, 1, 101)] == (True, None)
-    assert flags[(1, 1, 100)] == (None, None)
-    assert flags[(2, 1, None)] == (None, True)
+    sittings = working.select("activity_id", "student_id", "enrollment_id")
+    for source in (None, sittings):
+        out = attach_sitting_flags(working, side, CleaningProfile(cohorts=("repeat",)), source).collect()
+        assert len(out) == 5
+        flags = {(r.activity_id, r.item_position, r.enrollment_id): (r._cohort_repeat, r._excluded_sitting) for r in out}
+        assert flags[(1, 1, 101)] == (True, None)
+        assert flags[(1, 1, 100)] == (None, None)
+        assert flags[(2, 1, None)] == (None, True)
+        assert flags[(3, 1, 102)] == (None, None)
