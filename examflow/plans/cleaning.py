@@ -4,9 +4,10 @@ Rules are data: each step has a name, the ledger section and sub-section it repo
 a reason for the rejects log, whether it drops or recodes rows, and the function that
 applies it. Steps run in order over one tagged frame (see
 :mod:`examflow.operators.working`): a row's ``rejected_at`` is the first step that removed
-it and ``omitted_at`` the first that recoded it. The tagged frame is materialised once, and
-the cleaned rows and the three ledgers are then read from it, so no step costs an extra
-pass over the data.
+it and ``omitted_at`` the first that recoded it. The cleaned rows and the three ledgers
+are all read from that one frame, so no step costs an extra pass over the data; the frame
+is materialised at the end when several readers share it (the attrition ledger) and left
+lazy for a single reader.
 """
 
 from __future__ import annotations
@@ -290,7 +291,11 @@ def attach_sitting_flags(
 
 
 def clean_responses(
-    working: DataFrame, side: SideTables, profile: CleaningProfile = STANDARD_PROFILE, sittings: DataFrame | None = None
+    working: DataFrame,
+    side: SideTables,
+    profile: CleaningProfile = STANDARD_PROFILE,
+    sittings: DataFrame | None = None,
+    materialise: bool = True,
 ) -> CleaningResult:
     """Apply ``profile`` to the prepared working rows; the result holds the materialised tagged frame.
 
@@ -298,7 +303,8 @@ def clean_responses(
     first administrations) read the tagged frame twice; the frame is materialised before
     them, so the earlier steps are neither planned nor computed twice. ``sittings`` (the
     sitting table) lets the side-list flags be derived without a second pass over the
-    working rows.
+    working rows. With ``materialise`` false the final frame is left lazy, for callers that
+    read it only once (the cleaned rows alone, or one ledger).
     """
     steps = build_steps(profile, side)
     tagged = with_tracking(attach_sitting_flags(working, side, profile, sittings))
@@ -306,7 +312,7 @@ def clean_responses(
         if step.reads_survivors and i > 1:
             tagged = cut_lineage(tagged)
         tagged = step.apply(tagged, i)
-    return CleaningResult(tagged=cut_lineage(tagged), steps=steps)
+    return CleaningResult(tagged=cut_lineage(tagged) if materialise else tagged, steps=steps)
 
 
 def _lost_per_step(tagged: DataFrame, key: list[str]) -> DataFrame:
@@ -451,9 +457,11 @@ def standard_side_tables(t: Tables) -> SideTables:
     )
 
 
-def run_standard_cleaning(spark: SparkSession, base_dir: str, profile: CleaningProfile = STANDARD_PROFILE) -> CleaningResult:
+def run_standard_cleaning(
+    spark: SparkSession, base_dir: str, profile: CleaningProfile = STANDARD_PROFILE, materialise: bool = True
+) -> CleaningResult:
     t = Tables(spark, base_dir)
-    return clean_responses(prepare_responses(t), standard_side_tables(t), profile, sittings=t.sittings)
+    return clean_responses(prepare_responses(t), standard_side_tables(t), profile, sittings=t.sittings, materialise=materialise)
 
 
 CLEANED_COLUMNS = [
@@ -465,7 +473,7 @@ CLEANED_COLUMNS = [
 
 def clean_item_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned responses of the standard profile."""
-    return run_standard_cleaning(spark, base_dir).cleaned.select(*CLEANED_COLUMNS)
+    return run_standard_cleaning(spark, base_dir, materialise=False).cleaned.select(*CLEANED_COLUMNS)
 
 
 def attrition_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -473,8 +481,8 @@ def attrition_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejects_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rejects_log(run_standard_cleaning(spark, base_dir))
+    return rejects_log(run_standard_cleaning(spark, base_dir, materialise=False))
 
 
 def omission_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return omission_ledger(run_standard_cleaning(spark, base_dir))
+    return omission_ledger(run_standard_cleaning(spark, base_dir, materialise=False))
