@@ -315,50 +315,50 @@ def clean_responses(
     return CleaningResult(tagged=cut_lineage(tagged) if materialise else tagged, steps=steps)
 
 
-def _lost_per_step(tagged: DataFrame, key: list[str]) -> DataFrame:
-    """Entities of ``key`` that vanish, by the step of their last surviving row."""
-    per = tagged.groupBy(*key).agg(
-        F.max(REJECTED_AT).alias("_last"), F.bool_or(F.col(REJECTED_AT).isNull()).alias("_survives")
+def _losses_and_totals(tagged: DataFrame, key: list[str] | None, closing_step: int) -> DataFrame:
+    """Per step, how many entities of ``key`` vanish there, plus opening and closing totals.
+
+    An entity vanishes at the step that removed its last row. With ``key`` None the entities
+    are the rows themselves. Totals are read off the same per-entity table (step 0 holds all
+    entities, ``closing_step`` the survivors), so no distinct count re-reads the rows.
+    """
+    survives = F.col(REJECTED_AT).isNull()
+    if key is None:
+        per = tagged.select(F.col(REJECTED_AT).alias("_last"), survives.alias("_survives"))
+    else:
+        per = tagged.groupBy(*key).agg(F.max(REJECTED_AT).alias("_last"), F.bool_or(survives).alias("_survives"))
+    lost = per.where(~F.col("_survives")).groupBy(F.col("_last").alias("step")).agg(F.count("*").alias("n"))
+    totals = per.agg(F.count("*").alias("_all"), F.count_if("_survives").alias("_kept")).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("step"), F.col("_all").alias("n")),
+                F.struct(F.lit(closing_step).alias("step"), F.col("_kept").alias("n")),
+            )
+        ).alias("e")
     )
-    return per.where(~F.col("_survives")).groupBy(F.col("_last").alias("step")).agg(F.count("*").alias("n"))
+    return lost.unionByName(totals.select("e.step", "e.n"))
 
 
 def attrition_ledger(result: CleaningResult) -> DataFrame:
     """Per step, the sittings, students, item names and rows lost, with opening and closing totals.
 
     An entity is lost at the step that removed its last row, so the losses of all steps add
-    up to the opening total minus the closing total.
+    up to the opening total minus the closing total. Rows come in step order.
     """
     t = result.tagged
-    rows = t.where(F.col(REJECTED_AT).isNotNull()).groupBy(F.col(REJECTED_AT).alias("step")).agg(F.count("*").alias("rows_removed"))
-    sittings = _lost_per_step(t, SITTING_KEY).withColumnRenamed("n", "sittings_removed")
-    students = _lost_per_step(t, ["student_id"]).withColumnRenamed("n", "students_removed")
-    items = _lost_per_step(t, ["content_item_name"]).withColumnRenamed("n", "items_removed")
-    counts = ["sittings_removed", "students_removed", "items_removed", "rows_removed"]
-    per_step = (
-        result.step_table()
-        .join(sittings, "step", "left")
-        .join(students, "step", "left")
-        .join(items, "step", "left")
-        .join(rows, "step", "left")
-        .select("step", "section", "sub_section", "condition", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
-    )
-
-    def totals(df: DataFrame, step: int, label: str) -> DataFrame:
-        return df.agg(
-            F.lit(step).alias("step"), F.lit("Totals").alias("section"), F.lit(label).alias("sub_section"),
-            F.lit(label).alias("condition"),
-            F.count_distinct(*SITTING_KEY).alias("sittings_removed"),
-            F.count_distinct("student_id").alias("students_removed"),
-            F.count_distinct("content_item_name").alias("items_removed"),
-            F.count("*").alias("rows_removed"),
-        )
-
-    opening = totals(t, 0, "opening totals")
-    closing = totals(result.cleaned, len(result.steps) + 1, "closing totals")
-    return opening.unionByName(per_step).unionByName(closing).withColumnsRenamed(
-        {"sittings_removed": "sittings", "students_removed": "students", "items_removed": "item_names", "rows_removed": "rows"}
+    closing_step = len(result.steps) + 1
+    spark = t.sparkSession
+    ends = spark.createDataFrame(
+        [(0, "Totals", "opening totals", "opening totals"), (closing_step, "Totals", "closing totals", "closing totals")],
+        "step int, section string, sub_section string, condition string",
     )
+    ledger = result.step_table().select("step", "section", "sub_section", "condition").unionByName(ends)
+    counts = {"sittings": SITTING_KEY, "students": ["student_id"], "item_names": ["content_item_name"], "rows": None}
+    for name, key in counts.items():
+        ledger = ledger.join(_losses_and_totals(t, key, closing_step).withColumnRenamed("n", name), "step", "left")
+    return ledger.select(
+        "step", "section", "sub_section", "condition", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    ).orderBy("step")
 
 
 def rejects_log(result: CleaningResult) -> DataFrame:
