@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 _OUTER_SPACE = r"^\s+|\s+$"
 _ALL_DIGITS = r"\A[0-9]+\z"
-_ONE_LETTER = r"\A[A-Za-z]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,15 +36,17 @@ def canonical_response(c: Column | str, re_order: bool = True) -> Column:
     are removed, and with ``re_order`` the choices of a part are sorted as text
     (``10`` sorts before ``2``); otherwise first-seen order is kept. Null stays null.
     """
-    def choice(x: Column) -> Column:
-        t = strip_ws(x)
-        letter = (F.ascii(F.lower(t)) - F.lit(96)).cast("string")
-        return F.when(t.rlike(_ONE_LETTER), letter).otherwise(t)
+    def letter_or_self(t: Column) -> Column:
+        code = F.ascii(t)
+        single_letter = (F.length(t) == F.lit(1)) & (code.between(65, 90) | code.between(97, 122))
+        return F.when(single_letter, (F.ascii(F.lower(t)) - F.lit(96)).cast("string")).otherwise(t)
 
     def part(p: Column) -> Column:
-        choices = F.array_distinct(F.transform(F.split(p, ",", -1), choice))
+        trimmed = F.transform(F.split(p, ",", -1), strip_ws)
+        choices = F.array_distinct(F.transform(trimmed, letter_or_self))
         if re_order:
-            choices = F.array_sort(choices)
+            # Choices are never null, so the built-in ascending sort is plain text order.
+            choices = F.sort_array(choices)
         return F.array_join(choices, ",")
 
     parts = F.transform(F.split(_col(c), r"\|", -1), part)
