@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from examflow.functions.text import canonical_response
 from examflow.operators import keys as K
 from examflow.operators import prepare as P
+from examflow.operators.scoring import rank_within
 from examflow.operators.working import ROW_COLUMNS, distinct_responses, working_responses
 from examflow.sources.extracts import load_extracts as load
 from examflow.sources.tables import Tables
@@ -84,7 +85,8 @@ def attach_item_metadata(spark: SparkSession, base_dir: str, interaction_types:
 def report_item_list(item_versions: DataFrame, prefix: str = REPORT_ITEM_PREFIX, anchor: str = REPORT_ANCHOR_ITEM) -> DataFrame:
     """The report item list: matching content names, numbered 1, 2, ... in ascending name order.
 
-    The sorted name list is a one-row scalar, so the numbering needs no global window.
+    The numbering is a distributed rank (range partitions plus per-partition offsets), so
+    it needs neither a global window nor a list of all names in one row.
     """
     names = (
         K.lowered_content(item_versions)
@@ -92,8 +94,8 @@ def report_item_list(item_versions: DataFrame, prefix: str = REPORT_ITEM_PREFIX,
         .select("content_item_name")
         .distinct()
     )
-    ordered = names.agg(F.array_sort(F.collect_list("content_item_name"))).scalar()
-    return names.select("content_item_name", F.array_position(ordered, F.col("content_item_name")).cast("int").alias("item_ordinal"))
+    ranked = rank_within(names.withColumn("_list", F.lit(0)), "_list", ["content_item_name"], "item_ordinal")
+    return ranked.select("content_item_name", "item_ordinal")
 
 
 def filter_item_list(spark: SparkSession, base_dir: str) -> DataFrame:
