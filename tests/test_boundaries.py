@@ -199,3 +199,21 @@ def test_sitting_flags_keep_row_count(spark):
         assert flags[(1, 1, 100)] == (None, None)
         assert flags[(2, 1, None)] == (None, True)
         assert flags[(3, 1, 102)] == (None, None)
+
+
+def test_item_discrimination_brute_force(spark):
+    from statistics import correlation
+
+    scores = {1: {"a": 1.0, "b": 1.0, "c": 1.0}, 2: {"a": 0.0, "b": 0.0, "c": 1.0}, 3: {"a": 1.0, "b": 0.0, "c": 1.0}}
+    rows = [(s, s, p, 10 + p, n, "responded", "1", x, 6000, T0, False, "test", "f")
+            for s, items in scores.items() for p, (n, x) in enumerate(items.items())]
+    rows.append((4, 4, 0, 10, "a", "not-reached", None, None, None, T0, False, "test", "f"))
+    out = {r.content_item_name: r for r in R.item_discrimination(_rows(spark, rows)).collect()}
+    totals = {s: sum(v.values()) for s, v in scores.items()}
+    for name in ("a", "b"):
+        x = [scores[s][name] for s in scores]
+        t = [totals[s] for s in scores]
+        assert out[name].scored_rows == 3
+        assert abs(out[name].item_total_r - correlation(x, t)) < 1e-12
+        assert abs(out[name].item_rest_r - correlation(x, [a - b for a, b in zip(t, x)])) < 1e-12
+    assert out["c"].item_total_r is None and out["c"].item_rest_r is None
