@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -113,19 +113,27 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def shingled(docs: DataFrame, width: int = 5, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per document: id, set size, set fingerprint (``node``), signatures, sketch and packed set."""
+    """One row per document: id, set size, set fingerprint (``node``), signatures, sketch and packed set.
+
+    Within a task only the first of equal sets has signatures and its packed set, so a large group of
+    copies leaves few of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             sizes, nodes, sigs, sketches, sets = [], [], [], [], []
             for value in batch.column(1):
                 shingles = shingle_set(value.as_py(), width)
                 packed = _pack(shingles)
                 sizes.append(len(shingles))
-                nodes.append(np.uint64(xxh3_64_intdigest(packed)).astype(np.int64))
-                sigs.append(signatures(shingles).view(np.int64))
+                node = xxh3_64_intdigest(packed)
+                known = node in seen
+                seen.add(node)
+                nodes.append(np.uint64(node).astype(np.int64))
+                sigs.append(signatures(shingles[:0] if known else shingles).view(np.int64))
                 sketches.append(_sketch(shingles))
-                sets.append(packed)
+                sets.append(None if known else packed)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, dtype=np.int64)),
@@ -146,15 +154,15 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def _may_link(percent: int, a: str, b: str) -> Column:
     """False only where the sizes and sketches rule out a link: |A xor B| <= (1-t)/(1+t) * (|A|+|B|)."""
-    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    small, large = F.least(f"n{a}", f"n{b}"), F.greatest(f"n{a}", f"n{b}")
     differing = sum(
-        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(_SKETCH_BITS // 64)), F.lit(0)
+        (F.bit_count(F.col(f"sketch{a}")[i].bitwiseXOR(F.col(f"sketch{b}")[i])) for i in range(_SKETCH_BITS // 64)), F.lit(0)
     )
     return (100 * small >= percent * large) & (differing * (100 + percent) <= (100 - percent) * (small + large))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets reach the threshold."""
+def _verified(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets, looked up in ``table``, reach the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,6 +183,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 [c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"]
             )
 
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = table.where("shingles IS NOT NULL").select("node", "shingles").join(asked, "node", "left_semi").dropDuplicates(["node"])
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
@@ -195,10 +205,10 @@ def near_duplicates(
     table = stored(shingled(docs, width, text, doc_id))
     nodes = stored(
         table.where("n_shingles > 0").groupBy("node").agg(
-            F.first("n_shingles").alias("n"), F.first("signatures").alias("signatures"), F.min(doc_id).alias("least_id")
+            F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min(doc_id).alias("least_id")
         )
     )
-    links = _links(table, nodes, percent)
+    links = _links(table, nodes.drop("least_id"), percent)
     roots = connected_components(links)
     grouped = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
@@ -219,31 +229,27 @@ def near_duplicates(
 
 def _links(table: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Verified links between nodes that connect every component."""
-    signed = nodes.select("node", "n", F.explode("signatures").alias("signature"))
-    pivots = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where(
-        "pivot != other"
-    )
-    buckets = stored(signed.join(pivots.select("signature", "pivot"), "signature"))
-    sets = table.select("node", "shingles").dropDuplicates(["node"])
-    sets = stored(sets.join(buckets.select("node").distinct(), "node", "left_semi"))
-    sizes = nodes.select(F.col("node").alias("pivot"), F.col("n").alias("m"))
-    stars = (
-        buckets.where("node != pivot").select("node", "n", "pivot").distinct().join(sizes, "pivot")
-        .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-        .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    )
-    first = stored(_verified(stars, sets, percent))
+    signed = table.select("node", F.explode("signatures").alias("signature"))
+    bucket = Window.partitionBy("signature")
+    buckets = signed.select("signature", "node", F.min("node").over(bucket).alias("pivot"), F.max("node").over(bucket).alias("_last"))
+    buckets = stored(buckets.where("pivot != _last").drop("_last").distinct())
+
+    pairs = buckets.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    ends = [nodes.select(*[F.col(c).alias(f"{c}_{end}") for c in nodes.columns]) for end in "ab"]
+    sized = pairs.join(ends[1], F.col("b") == F.col("node_b")).join(ends[0], F.col("a") == F.col("node_a"))
+    stars = stored(sized.where(_may_link(percent, "_a", "_b")).select("a", "b"))
+    first = stored(_verified(stars, table, percent))
+
     roots = connected_components(first)
     labelled = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("signature").agg(F.min("root").alias("_r"), F.max("root").alias("_s")).where("_r != _s")
-    sketches = table.select("node", "sketch").dropDuplicates(["node"])
-    rest = labelled.join(mixed.select("signature"), "signature", "left_semi").join(sketches, "node")
-    rest = stored(rest.select("signature", "node", "pivot", "n", "root", "sketch"))
-    a, b = rest.alias("a"), rest.alias("b")
-    pairs = (
-        a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.node") < F.col("b.node"))
-               & (F.col("a.root") != F.col("b.root")) & (F.col("a.node") != F.col("a.pivot")) & _may_link(percent, "a", "b"))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    rest = stored(labelled.join(mixed.select("signature"), "signature", "left_semi").join(nodes, "node"))
+    a, b = (rest.select("signature", *[F.col(c).alias(f"{c}_{end}") for c in rest.columns if c != "signature"]) for end in "ab")
+    others = (
+        a.join(b, "signature")
+        .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & (F.col("node_a") != F.col("pivot_a")))
+        .where(_may_link(percent, "_a", "_b"))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
-    return stored(first.unionByName(_verified(stored(pairs), sets, percent)))
+    return stored(first.unionByName(_verified(stored(others), table, percent)))
