@@ -38,9 +38,11 @@ _ENUMERATION = {5: (24, range(1, 13)), 6: (48, range(1, 5)), 7: (96, range(1, 2)
 _LARGE_PARTITIONS = 192
 # Elements that a partition holds at the upper end of its band.
 _PER_PARTITION = 8 / 3
-_SKETCH_BITS = 256
+# Cells of the short sketch, which rows carry into their buckets, and of the wide one, which tells large sets apart.
+_SHORT_CELLS = 256
+_WIDE_CELLS = 2048
 
-SHINGLED_SCHEMA = "n_shingles long, node long, signatures array<long>, sketch array<long>, shingles binary"
+SHINGLED_SCHEMA = "n_shingles long, node long, signatures array<long>, short array<long>, wide array<long>, shingles binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -96,9 +98,9 @@ def _band_signatures(shingles: np.ndarray, band: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the set in each of 256 cells; differing cells never outnumber differing elements."""
-    odd = np.bincount((shingles & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+def _sketch(shingles: np.ndarray, cells: int) -> np.ndarray:
+    """Parity of the set in each cell; differing cells never outnumber differing elements."""
+    odd = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -122,7 +124,7 @@ def shingled(docs: DataFrame, width: int = 5, text: str = "text", doc_id: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, nodes, sigs, sketches, sets = [], [], [], [], []
+            sizes, nodes, sigs, short, wide, sets = [], [], [], [], [], []
             for value in batch.column(1):
                 shingles = shingle_set(value.as_py(), width)
                 packed = _pack(shingles)
@@ -132,14 +134,15 @@ def shingled(docs: DataFrame, width: int = 5, text: str = "text", doc_id: str =
                 seen.add(node)
                 nodes.append(np.uint64(node).astype(np.int64))
                 sigs.append(signatures(shingles[:0] if known else shingles).view(np.int64))
-                sketches.append(_sketch(shingles))
+                short.append(_sketch(shingles, _SHORT_CELLS))
+                wide.append(_sketch(shingles, _WIDE_CELLS))
                 sets.append(None if known else packed)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, dtype=np.int64)),
-                    _lists(sigs), _lists(sketches), pa.array(sets, pa.binary()),
+                    _lists(sigs), _lists(short), _lists(wide), pa.array(sets, pa.binary()),
                 ],
-                names=[doc_id, "n_shingles", "node", "signatures", "sketch", "shingles"],
+                names=[doc_id, "n_shingles", "node", "signatures", "short", "wide", "shingles"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -152,15 +155,21 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int64()))
 
 
-def _may_link(percent: int, a: str, b: str) -> Column:
-    """False only where the sizes and sketches rule out a link: |A xor B| <= (1-t)/(1+t) * (|A|+|B|)."""
-    small, large = F.least(f"n{a}", f"n{b}"), F.greatest(f"n{a}", f"n{b}")
+def _may_link(percent: int, sketch: str, cells: int) -> Column:
+    """False only where sizes and sketches rule out a link: |A xor B| <= (1-t)/(1+t) * (|A|+|B|)."""
+    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     differing = sum(
-        (F.bit_count(F.col(f"sketch{a}")[i].bitwiseXOR(F.col(f"sketch{b}")[i])) for i in range(_SKETCH_BITS // 64)), F.lit(0)
+        (F.bit_count(F.col(f"{sketch}_a")[i].bitwiseXOR(F.col(f"{sketch}_b")[i])) for i in range(cells // 64)), F.lit(0)
     )
     return (100 * small >= percent * large) & (differing * (100 + percent) <= (100 - percent) * (small + large))
 
 
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that the wide sketches do not rule out."""
+    a, b = (nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("wide").alias(f"wide_{end}")) for end in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_may_link(percent, "wide", _WIDE_CELLS)).select("a", "b")
+
+
 def _verified(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets, looked up in ``table``, reach the threshold."""
 
@@ -205,7 +214,7 @@ def near_duplicates(
     table = stored(shingled(docs, width, text, doc_id))
     nodes = stored(
         table.where("n_shingles > 0").groupBy("node").agg(
-            F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min(doc_id).alias("least_id")
+            F.first("n_shingles").alias("n"), F.first("short").alias("short"), F.first("wide").alias("wide"), F.min(doc_id).alias("least_id")
         )
     )
     links = _links(table, nodes.drop("least_id"), percent)
@@ -235,21 +244,19 @@ def _links(table: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     buckets = stored(buckets.where("pivot != _last").drop("_last").distinct())
 
     pairs = buckets.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    ends = [nodes.select(*[F.col(c).alias(f"{c}_{end}") for c in nodes.columns]) for end in "ab"]
-    sized = pairs.join(ends[1], F.col("b") == F.col("node_b")).join(ends[0], F.col("a") == F.col("node_a"))
-    stars = stored(sized.where(_may_link(percent, "_a", "_b")).select("a", "b"))
+    stars = stored(_likely(pairs, nodes, percent))
     first = stored(_verified(stars, table, percent))
 
     roots = connected_components(first)
     labelled = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("signature").agg(F.min("root").alias("_r"), F.max("root").alias("_s")).where("_r != _s")
-    rest = stored(labelled.join(mixed.select("signature"), "signature", "left_semi").join(nodes, "node"))
+    rest = stored(labelled.join(mixed.select("signature"), "signature", "left_semi").join(nodes.drop("wide"), "node"))
     a, b = (rest.select("signature", *[F.col(c).alias(f"{c}_{end}") for c in rest.columns if c != "signature"]) for end in "ab")
     others = (
         a.join(b, "signature")
         .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & (F.col("node_a") != F.col("pivot_a")))
-        .where(_may_link(percent, "_a", "_b"))
+        .where(_may_link(percent, "short", _SHORT_CELLS))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
-    return stored(first.unionByName(_verified(stored(others), table, percent)))
+    return stored(first.unionByName(_verified(stored(_likely(others, nodes, percent)), table, percent)))
