@@ -26,8 +26,8 @@ from examflow.llm.tables import shared_folder, stored
 END = xxh3_64_intdigest(b"\n")
 BEGIN = xxh3_64_intdigest(b"\n\n")
 # Tokens handled together in a task, and pairs that a shard should hold.
-CHUNK_TOKENS = 1_000_000
-SHARD_PAIRS = 1_500_000
+CHUNK_TOKENS = 400_000
+SHARD_PAIRS = 1_000_000
 WORD_FIELDS = np.dtype([("count", "<i8"), ("lower", "<f8"), ("left_over", "<f8")])
 
 
