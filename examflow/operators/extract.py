@@ -137,11 +137,20 @@ def classify_item_status(submitted: Column, milliseconds: Column) -> Column:
     )
 
 
-def assemble_responses(delivered: DataFrame, outcomes: DataFrame, item_versions: DataFrame, item_tag_links: DataFrame) -> DataFrame:
+def whole_second(t: Column) -> Column:
+    """A zone-less timestamp cut to the second, whatever the session's time zone."""
+    second = F.extract(F.lit("second"), t)
+    return (t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), second - F.floor(second))).cast("timestamp_ntz")
+
+
+def assemble_responses(
+    delivered: DataFrame, outcomes: DataFrame, item_versions: DataFrame, item_tag_links: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Build response rows from delivered items and per-instance outcomes (columns ``s`` and ``f``).
 
     The submission is attached only when it was made in the delivered section, the last
-    event only when it belongs to the same sitting.
+    event only when it belongs to the same sitting. ``keep`` names columns of ``delivered`` to
+    carry along.
     """
     joined = delivered.join(outcomes, INSTANCE_KEY, "left")
     s_ok = F.col("s").isNotNull() & (F.col("s.section_id") == F.col("section_id"))
@@ -155,6 +164,7 @@ def assemble_responses(delivered: DataFrame, outcomes: DataFrame, item_versions:
 
     ms = F.coalesce(from_s("time_test_total"), from_f("time_test_total"))
     rows = joined.select(
+        *keep,
         "student_id",
         "activity_id",
         F.col("position").alias("item_position"),
@@ -168,7 +178,7 @@ def assemble_responses(delivered: DataFrame, outcomes: DataFrame, item_versions:
         from_s("choice_native_position").alias("raw_response"),
         classify_item_status(s_ok, ms).alias("item_status"),
         from_s("item_score").alias("item_score"),
-        F.date_trunc("second", from_s("event_timestamp")).cast("timestamp_ntz").alias("item_submitted_timestamp"),
+        whole_second(from_s("event_timestamp")).alias("item_submitted_timestamp"),
         from_f("is_reviewed").alias("is_reviewed"),
         from_f("time_review_total").alias("milliseconds_review_total"),
         from_f("time_explanation_total").alias("milliseconds_review_explanation"),
@@ -176,7 +186,7 @@ def assemble_responses(delivered: DataFrame, outcomes: DataFrame, item_versions:
     return (
         rows.join(interaction_types(item_versions), "item_id", "left")
         .join(field_test_flags(item_tag_links), "item_id", "left")
-        .select(*EXTRACT_COLUMNS)
+        .select(*keep, *EXTRACT_COLUMNS)
         .distinct()
     )
 

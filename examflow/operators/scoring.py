@@ -86,32 +86,29 @@ def student_scores(working: DataFrame) -> DataFrame:
     )
 
 
-def rank_within(df: DataFrame, group: str, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... within each ``group`` by ``order``, without a per-group window.
+def rank_within(df: DataFrame, group: str, order: list[str], name: str, piece: Column) -> DataFrame:
+    """Number rows 1, 2, ... within each ``group`` by ``order``, without a window over a whole group.
 
-    A very active group would otherwise be sorted whole in one task. Instead the rows are
-    range-partitioned on (group, order), so a large group spans several partitions; each
-    partition numbers its slice, and each slice's offset is the count of the group's rows
-    in earlier partitions, taken from a table with at most one row per (partition, group).
+    ``piece`` cuts a group into pieces and must not fall as ``order`` rises (the month of a
+    leading timestamp, say). Each piece is numbered on its own, so a very active group spreads
+    over many tasks; its offset is the number of the group's rows in earlier pieces.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order))
+    cut = df.withColumn("_piece", piece)
+    local = F.row_number().over(Window.partitionBy(group, "_piece").orderBy(*order))
+    earlier = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cut.groupBy(group, "_piece").agg(F.count("*").alias("_n")).select(
+        F.col(group).alias("_group"), F.col("_piece").alias("_of"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    counts = local.groupBy("_part", group).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(offsets, ["_part", group], "inner")
+        cut.withColumn("_local", local)
+        .join(offsets, F.col(group).eqNullSafe(F.col("_group")) & F.col("_piece").eqNullSafe(F.col("_of")))
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_part", "_local", "_offset")
+        .drop("_piece", "_local", "_group", "_of", "_offset")
     )
 
 
 def sitting_order(sittings: DataFrame) -> DataFrame:
     """Number each student's distinct sittings 1, 2, ... by creation time, ties to the smaller id."""
     distinct = sittings.select("student_id", "activity_id", "timestamp_created").distinct()
-    ranked = rank_within(distinct, "student_id", ["timestamp_created", "activity_id"], "sitting_order")
+    ranked = rank_within(distinct, "student_id", ["timestamp_created", "activity_id"], "sitting_order", F.trunc("timestamp_created", "month"))
     return ranked.select("student_id", "activity_id", "sitting_order")

@@ -11,6 +11,7 @@ from examflow.operators import prepare as P
 from examflow.operators.scoring import rank_within
 from examflow.operators.working import ROW_COLUMNS, distinct_responses, working_responses
 from examflow.sources.extracts import load_extracts as load
+from examflow.sources.sinks import publish
 from examflow.sources.tables import Tables
 
 # Item names of the standard report list: clinical-judgment items and the calibration anchor.
@@ -26,10 +27,9 @@ def load_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir).responses
 
 
-def write_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The distinct responses in the order the response report is written: student, sitting, position."""
-    t = Tables(spark, base_dir)
-    return distinct_responses(t.responses).orderBy("student_id", "activity_id", "item_position")
+def write_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the distinct responses as the table ``responses``, by student, sitting and position, and return them."""
+    return publish(distinct_responses(Tables(spark, base_dir).responses), "responses", out_dir)
 
 
 def refresh_max_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def report_item_list(item_versions: DataFrame, prefix: str = REPORT_ITEM_PREFIX,
         .select("content_item_name")
         .distinct()
     )
-    ranked = rank_within(names.withColumn("_list", F.lit(0)), "_list", ["content_item_name"], "item_ordinal")
+    ranked = rank_within(names.withColumn("_list", F.lit(0)), "_list", ["content_item_name"], "item_ordinal", F.substring("content_item_name", 1, 6))
     return ranked.select("content_item_name", "item_ordinal")
 
 

@@ -33,6 +33,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return current or None
 
 
+def output_root(spark: SparkSession) -> str:
+    """Folder for tables written without a folder of their own.
+
+    The shared checkpoint folder; without one a relative path, which Spark resolves against
+    the default file system, so it is shared on a cluster and local on one machine.
+    """
+    return (checkpoint_dir(spark) or "spark-warehouse").rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once so several readers share it and a lost executor does not replay the plan.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.operators import extract as X
-from examflow.session import checkpoint_dir
+from examflow.session import output_root
 from examflow.sources.schemas import ITEM_EVENTS
 from examflow.sources.tables import Tables, table_path
 
@@ -30,11 +30,6 @@ ROWS_DIR = "rows"
 KEYS_DIR = "changed"
 
 
-def stream_root(spark: SparkSession) -> str:
-    """Folder for stream state and output: the shared checkpoint folder, else the warehouse folder."""
-    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-
-
 def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Item events as a stream; ``source`` is a folder of files or a single table file."""
     reader = spark.readStream.schema(ITEM_EVENTS)
@@ -68,6 +63,7 @@ class ExtractUpsert:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         t = self.tables
+        changed = changed.persist()  # read several times; else each read repeats the stateful aggregate
         placements = changed.select(*X.INSTANCE_KEY, F.explode("placements").alias("p")).select(
             *X.INSTANCE_KEY, "p.activity_id", "p.section_id", "p.item_name", "p.position", "p.scorable"
         )
@@ -77,17 +73,14 @@ class ExtractUpsert:
             .join(X.sitting_students(t.sittings), "activity_id", "inner")
             .distinct()
         )
-        rows = X.assemble_responses(delivered, changed.select(*X.INSTANCE_KEY, "s", "f"), t.item_versions, t.item_tag_links)
-        keyed = rows.join(
-            delivered.select("activity_id", "position", F.col("item_id").alias("content_item_id"), "parent_instance_id")
-            .withColumnRenamed("position", "item_position").distinct(),
-            ["activity_id", "item_position", "content_item_id"],
-            "inner",
+        rows = X.assemble_responses(
+            delivered, changed.select(*X.INSTANCE_KEY, "s", "f"), t.item_versions, t.item_tag_links, keep=("parent_instance_id",)
         )
-        keyed.write.mode("overwrite").parquet(os.path.join(self.output, ROWS_DIR, f"batch_id={batch_id}"))
+        rows.write.mode("overwrite").parquet(os.path.join(self.output, ROWS_DIR, f"batch_id={batch_id}"))
         changed.select(*X.INSTANCE_KEY).write.mode("overwrite").parquet(
             os.path.join(self.output, KEYS_DIR, f"batch_id={batch_id}")
         )
+        changed.unpersist()
 
 
 def current_extract(spark: SparkSession, output: str) -> DataFrame:
@@ -126,7 +119,7 @@ def run_extract_stream(
 
 def stream_extract_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the dataset's item events into a fresh output and return the resulting extract."""
-    run = os.path.join(stream_root(spark), "stream_extract_responses", uuid.uuid4().hex)
+    run = os.path.join(output_root(spark), "stream_extract_responses", uuid.uuid4().hex)
     output = os.path.join(run, "output")
     run_extract_stream(spark, base_dir, output, os.path.join(run, "checkpoint"))
     return current_extract(spark, output)
