@@ -6,10 +6,12 @@ a pair of partitions. Bands of set size fix the number of partitions, and a set
 the upper end of its band also signs for the next band, so that linked sets always have a
 band in common. Sets of up to 31 shingles sign every element, which finds every link. For
 larger sets the chance that a link at exactly the threshold has no signature in common is
-about one in a million, over the random choice of the hash and whatever the data.
+about one in a million, over the random choice of the hash and whatever the data. A pair of
+partitions that holds hardly any element signs nothing, or every frequent passage would
+bring unlike documents together.
 
 Equal sets are one node of the graph. Within a bucket of equal signatures each node is
-first compared with one pivot; only nodes that this leaves in different components are
+first compared with a few pivots; only nodes that this leaves in different components are
 compared with one another, behind a lossless bound on the symmetric difference. Every
 candidate is verified on the full sets.
 """
@@ -38,11 +40,14 @@ _ENUMERATION = {5: (24, range(1, 13)), 6: (48, range(1, 5)), 7: (96, range(1, 2)
 _LARGE_PARTITIONS = 192
 # Elements that a partition holds at the upper end of its band.
 _PER_PARTITION = 8 / 3
-# Cells of the short sketch, which rows carry into their buckets, and of the wide one, which tells large sets apart.
-_SHORT_CELLS = 256
-_WIDE_CELLS = 2048
+# Elements that a signing pair of partitions holds at least: in bands up to 7, and above.
+_LEAST_ELEMENTS = (2, 3)
+# Cells of the sketch that tells sets apart without reading them; rows carry half as many into their buckets.
+_CELLS = 2048
+# How often the nodes of mixed buckets meet two new pivots each before they meet one another.
+PIVOT_TURNS = 3
 
-SHINGLED_SCHEMA = "n_shingles long, node long, signatures array<long>, short array<long>, wide array<long>, shingles binary"
+SHINGLED_SCHEMA = "n_shingles long, node long, signatures array<long>, sketch array<long>, shingles binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -85,22 +90,23 @@ def _band_signatures(shingles: np.ndarray, band: int) -> np.ndarray:
     edges = (np.arange(used + 1, dtype=np.uint64) * np.uint64(2**48 // partitions)).astype(np.uint64)
     cuts = np.searchsorted(shingles, edges)
     running = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_mix(shingles[: cuts[-1]] + seed), dtype=np.uint64)])
-    content = running[cuts[1:]] - running[cuts[:-1]]
+    content, held = running[cuts[1:]] - running[cuts[:-1]], np.diff(cuts)
+    least = _LEAST_ELEMENTS[band > 7]
     if distances is None:
-        pairs = [(content[0::2], content[1::2], 0)]
+        pairs = [(content[0::2], content[1::2], held[0::2] + held[1::2], 0)]
     else:
-        pairs = [(content, np.roll(content, -d), d) for d in distances]
+        pairs = [(content, np.roll(content, -d), held + np.roll(held, -d), d) for d in distances]
     found = []
-    for first, second, distance in pairs:
+    for first, second, elements, distance in pairs:
         number = np.arange(len(first), dtype=np.uint64) + np.uint64(distance << 20)
         value = _mix(first * _PLACES[1] + second * _PLACES[2] + number * _PLACES[3] + seed)
-        found.append(value[(first != 0) | (second != 0)])
+        found.append(value[elements >= least])
     return np.concatenate(found)
 
 
-def _sketch(shingles: np.ndarray, cells: int) -> np.ndarray:
+def _sketch(shingles: np.ndarray) -> np.ndarray:
     """Parity of the set in each cell; differing cells never outnumber differing elements."""
-    odd = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    odd = np.bincount((shingles & np.uint64(_CELLS - 1)).astype(np.int64), minlength=_CELLS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -124,7 +130,7 @@ def shingled(docs: DataFrame, width: int = 5, text: str = "text", doc_id: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, nodes, sigs, short, wide, sets = [], [], [], [], [], []
+            sizes, nodes, sigs, sketches, sets = [], [], [], [], []
             for value in batch.column(1):
                 shingles = shingle_set(value.as_py(), width)
                 packed = _pack(shingles)
@@ -134,15 +140,14 @@ def shingled(docs: DataFrame, width: int = 5, text: str = "text", doc_id: str =
                 seen.add(node)
                 nodes.append(np.uint64(node).astype(np.int64))
                 sigs.append(signatures(shingles[:0] if known else shingles).view(np.int64))
-                short.append(_sketch(shingles, _SHORT_CELLS))
-                wide.append(_sketch(shingles, _WIDE_CELLS))
+                sketches.append(_sketch(shingles))
                 sets.append(None if known else packed)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, dtype=np.int64)),
-                    _lists(sigs), _lists(short), _lists(wide), pa.array(sets, pa.binary()),
+                    _lists(sigs), _lists(sketches), pa.array(sets, pa.binary()),
                 ],
-                names=[doc_id, "n_shingles", "node", "signatures", "short", "wide", "shingles"],
+                names=[doc_id, "n_shingles", "node", "signatures", "sketch", "shingles"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -155,19 +160,17 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int64()))
 
 
-def _may_link(percent: int, sketch: str, cells: int) -> Column:
+def _may_link(percent: int, cells: int) -> Column:
     """False only where sizes and sketches rule out a link: |A xor B| <= (1-t)/(1+t) * (|A|+|B|)."""
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    differing = sum(
-        (F.bit_count(F.col(f"{sketch}_a")[i].bitwiseXOR(F.col(f"{sketch}_b")[i])) for i in range(cells // 64)), F.lit(0)
-    )
+    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(cells // 64)), F.lit(0))
     return (100 * small >= percent * large) & (differing * (100 + percent) <= (100 - percent) * (small + large))
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that the wide sketches do not rule out."""
-    a, b = (nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("wide").alias(f"wide_{end}")) for end in "ab")
-    return pairs.join(a, "a").join(b, "b").where(_may_link(percent, "wide", _WIDE_CELLS)).select("a", "b")
+    """The pairs (``a``, ``b``) that the sketches do not rule out."""
+    a, b = (nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}")) for end in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_may_link(percent, _CELLS)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
@@ -214,7 +217,7 @@ def near_duplicates(
     table = stored(shingled(docs, width, text, doc_id))
     nodes = stored(
         table.where("n_shingles > 0").groupBy("node").agg(
-            F.first("n_shingles").alias("n"), F.first("short").alias("short"), F.first("wide").alias("wide"), F.min(doc_id).alias("least_id")
+            F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min(doc_id).alias("least_id")
         )
     )
     links = _links(table, nodes.drop("least_id"), percent)
@@ -237,26 +240,39 @@ def near_duplicates(
 
 
 def _links(table: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Verified links between nodes that connect every component."""
-    signed = table.select("node", F.explode("signatures").alias("signature"))
-    bucket = Window.partitionBy("signature")
-    buckets = signed.select("signature", "node", F.min("node").over(bucket).alias("pivot"), F.max("node").over(bucket).alias("_last"))
-    buckets = stored(buckets.where("pivot != _last").drop("_last").distinct())
+    """Verified links between nodes that connect every component.
 
-    pairs = buckets.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stored(_likely(pairs, nodes, percent))
-    first = stored(_verified(stars, table, percent))
+    A bucket is mixed while its nodes belong to several components. Its nodes meet two pivots
+    a turn, which joins a large group of near copies in a number of pairs linear in its size.
+    What is still mixed after the last turn is compared in full.
+    """
+    bucket = Window.partitionBy("signature")
 
-    roots = connected_components(first)
-    labelled = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = labelled.groupBy("signature").agg(F.min("root").alias("_r"), F.max("root").alias("_s")).where("_r != _s")
-    rest = stored(labelled.join(mixed.select("signature"), "signature", "left_semi").join(nodes.drop("wide"), "node"))
+    def mixed(members: DataFrame) -> DataFrame:
+        roots = members.select("*", F.min("root").over(bucket).alias("_r"), F.max("root").over(bucket).alias("_s"))
+        return stored(roots.where("_r != _s").select("signature", "node", "root").distinct())
+
+    members = mixed(table.select("node", F.explode("signatures").alias("signature")).withColumn("root", F.col("node")))
+    links = None
+    for turn in range(PIVOT_TURNS):
+        place = F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root")
+        ends = members.select("node", "root", F.array(F.min(place).over(bucket), F.max(place).over(bucket)).alias("ends"))
+        pairs = ends.withColumn("pivot", F.explode("ends")).where("root != pivot.root").select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+        found = _verified(stored(_likely(pairs.distinct(), nodes, percent)), table, percent)
+        links = stored(found if links is None else links.unionByName(found))
+        roots = connected_components(links)
+        members = mixed(members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+
+    half = _CELLS // 128
+    # The two halves of a sketch laid over one another are the sketch of half as many cells.
+    folded = F.zip_with(F.slice("sketch", 1, half), F.slice("sketch", half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    rest = stored(members.join(nodes.select("node", "n", folded.alias("sketch")), "node"))
     a, b = (rest.select("signature", *[F.col(c).alias(f"{c}_{end}") for c in rest.columns if c != "signature"]) for end in "ab")
     others = (
         a.join(b, "signature")
-        .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & (F.col("node_a") != F.col("pivot_a")))
-        .where(_may_link(percent, "short", _SHORT_CELLS))
+        .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")))
+        .where(_may_link(percent, _CELLS // 2))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
-    return stored(first.unionByName(_verified(stored(_likely(others, nodes, percent)), table, percent)))
+    return stored(links.unionByName(_verified(stored(_likely(others, nodes, percent)), table, percent)))
