@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examflow.functions.conditions import ORDER_FREE_TYPES
+from examflow.functions.conditions import OMIT_CODE, ORDER_FREE_TYPES
 from examflow.functions.text import canonical_response, strip_ws
 from examflow.operators.working import distinct_responses
 
@@ -198,3 +198,40 @@ def resolve_keys(item_versions: DataFrame, responses: DataFrame, observed: bool
         conflicting_pairs=keys.where(F.col("conflicting")),
         conflict_summary=describe_key_conflicts(responses, item_versions),
     )
+
+
+def check_answer_keys(responses: DataFrame, item_versions: DataFrame) -> DataFrame:
+    """Per item version, its declared answers beside the answers that earned full credit.
+
+    Answers are compared in canonical form, in which choice order counts only for versions
+    without an order-free type. Null, empty and omitted answers are left out; versions without
+    a positive maximum have no observed answers. ``conflicting`` marks versions with more
+    than one answer in all.
+    """
+    content = lowered_content(item_versions)
+    versions = content.groupBy(*VERSION_KEY).agg(F.max("max_points").alias("_full")).join(
+        rollup_interaction_types(item_versions).select(*VERSION_KEY, "sort_choices"), VERSION_KEY
+    )
+
+    def answer(c: str) -> Column:
+        return F.when(F.col("sort_choices") > 0, canonical_response(c)).otherwise(canonical_response(c, re_order=False))
+
+    declared = content.select(*VERSION_KEY, "correct_answer").distinct().join(versions, VERSION_KEY).select(
+        *VERSION_KEY, answer("correct_answer").alias("answer"), F.lit(True).alias("declared"),
+        F.lit(None).cast("bigint").alias("student_id"), F.lit(None).cast("timestamp_ntz").alias("at"),
+    )
+    observed = (
+        lowered_content(responses)
+        .join(versions.where(F.col("_full") != 0), VERSION_KEY)
+        .where(F.col("item_score") >= F.col("_full"))
+        .select(*VERSION_KEY, answer("raw_response").alias("answer"), F.lit(False).alias("declared"),
+                "student_id", F.col("item_submitted_timestamp").alias("at"))
+    )
+    answers = declared.unionByName(observed).where(~F.col("answer").isin("", OMIT_CODE)).groupBy(*VERSION_KEY, "answer").agg(
+        F.max("declared").alias("declared"),
+        F.count_distinct("student_id").alias("students"),
+        F.min("at").alias("first_date"),
+        F.max("at").alias("last_date"),
+    )
+    several = F.count("*").over(Window.partitionBy(*VERSION_KEY)) > 1
+    return answers.withColumn("conflicting", several)

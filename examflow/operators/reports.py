@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examflow.functions.conditions import NOT_REACHED, RESPONDED, attempted_expr
+from examflow.functions.conditions import NOT_REACHED, RESPONDED, attempted_expr, is_bank_sitting
 from examflow.functions.text import score_text
 from examflow.operators.keys import VERSION_KEY, current_keys, infer_keys, lowered_content, rollup_interaction_types
 from examflow.operators.working import SITTING_KEY
@@ -16,6 +16,9 @@ from examflow.operators.working import SITTING_KEY
 MISSING_CELL = "-99"
 OMITTED_CELL = "."
 
+# Variances up to this are rounding errors of sums that cancel.
+ROUNDING = 1e-9
+
 
 def without_repeats(df: DataFrame) -> DataFrame:
     return df.where(~F.col("repeat")) if "repeat" in df.columns else df
@@ -47,9 +50,9 @@ def response_matrices(working: DataFrame) -> DataFrame:
     ``-99`` when there is no row, the row was not reached, or the value is null; ``.``
     when the row was not attempted; otherwise the value as text.
 
-    The grid is built per student: the student's cells are gathered into a map (at most one
-    entry per item name), and the sorted list of all names arrives as a one-row scalar
-    subquery, so no join multiplies students by items.
+    The grid is built per student: the student's cells are gathered into a list (at most one
+    entry per item name), the list of all names arrives as a one-row scalar subquery, and the
+    names the student never met are added by a set difference, in time linear in the names.
     """
     df = without_repeats(working).withColumn("_attempted", _attempted(working))
     first = df.groupBy("student_id", "content_item_name").agg(
@@ -79,17 +82,17 @@ def response_matrices(working: DataFrame) -> DataFrame:
             ).alias("cells"),
         ).alias("entry"),
     )
-    per_student = cells.groupBy("student_id").agg(F.map_from_entries(F.collect_list("entry")).alias("m"))
-    names = df.select("content_item_name").distinct().agg(F.array_sort(F.collect_list("content_item_name"))).scalar()
+    per_student = cells.groupBy("student_id").agg(F.collect_list("entry").alias("m"))
+    names = df.select("content_item_name").distinct().agg(F.collect_list("content_item_name")).scalar()
     missing = F.struct(*(F.lit(MISSING_CELL).alias(c) for c in ("score_cell", "response_cell", "ms_cell")))
     grid = per_student.withColumn("_names", names).select(
         "student_id",
         F.explode(
-            F.transform(
-                F.col("_names"),
-                lambda n: F.struct(
-                    n.alias("content_item_name"),
-                    F.coalesce(F.try_element_at(F.col("m"), n), missing).alias("c"),
+            F.concat(
+                F.col("m"),
+                F.transform(
+                    F.array_except("_names", F.transform("m", lambda e: e["content_item_name"])),
+                    lambda n: F.struct(n.alias("content_item_name"), missing.alias("cells")),
                 ),
             )
         ).alias("g"),
@@ -97,9 +100,9 @@ def response_matrices(working: DataFrame) -> DataFrame:
     return grid.select(
         "student_id",
         F.col("g.content_item_name").alias("content_item_name"),
-        F.col("g.c.score_cell").alias("score_cell"),
-        F.col("g.c.response_cell").alias("response_cell"),
-        F.col("g.c.ms_cell").alias("ms_cell"),
+        F.col("g.cells.score_cell").alias("score_cell"),
+        F.col("g.cells.response_cell").alias("response_cell"),
+        F.col("g.cells.ms_cell").alias("ms_cell"),
     )
 
 
@@ -267,3 +270,82 @@ def student_item_counts(working: DataFrame) -> DataFrame:
         F.try_divide("score", "rows").alias("score_per_row"),
         F.try_divide("score", "attempted").alias("score_per_attempt"),
     )
+
+
+def _points_scored(df: DataFrame) -> Column:
+    """The row's score; 0 when it was not attempted or has none."""
+    return F.when(_attempted(df), F.coalesce(F.col("item_score"), F.lit(0.0))).otherwise(F.lit(0.0))
+
+
+def distractor_analysis(cleaned: DataFrame, item_versions: DataFrame) -> DataFrame:
+    """Per item and given answer: how often it was chosen, what it scored, and how strong its choosers are.
+
+    A row's strength is the share of points its sitting earned on all *other* items that have
+    a maximum. ``rest_chosen`` averages it over the rows with this answer, ``rest_others`` over
+    the item's attempted rows with any other answer; a wrong answer with the higher
+    ``rest_chosen`` points to a flawed item. Averages of nothing are null.
+
+    The sitting totals are windows on the sitting key, a bounded group; the rest are partial aggregates.
+    """
+    df = _with_points(without_repeats(cleaned), item_versions)
+    df = df.withColumns({"_score": _points_scored(df), "_attempted": _attempted(df)})
+    sitting = Window.partitionBy(*SITTING_KEY)
+    known = F.col("max_points").isNotNull()
+
+    def of_others(value: Column) -> Column:
+        own = F.when(known, value).otherwise(F.lit(0))
+        return F.sum(own).over(sitting) - own
+
+    rest = F.when(of_others(F.lit(1)) > 0, F.try_divide(of_others(F.col("_score")), of_others(F.col("max_points"))))
+    answers = df.withColumn("_rest", rest).where("_attempted").groupBy(
+        "content_item_name", F.col("raw_response").alias("response")
+    ).agg(
+        F.count("*").alias("n"),
+        F.avg("_score").alias("mean_score"),
+        F.coalesce(F.sum("_rest"), F.lit(0.0)).alias("_rest_sum"),
+        F.count("_rest").alias("_rest_n"),
+    )
+    items = answers.groupBy("content_item_name").agg(
+        F.sum("n").alias("_n"), F.sum("_rest_sum").alias("_all_sum"), F.sum("_rest_n").alias("_all_n")
+    )
+    return answers.join(items, "content_item_name").select(
+        "content_item_name",
+        "response",
+        "n",
+        (F.col("n") / F.col("_n")).alias("share"),
+        "mean_score",
+        F.try_divide("_rest_sum", "_rest_n").alias("rest_chosen"),
+        F.try_divide(F.col("_all_sum") - F.col("_rest_sum"), F.col("_all_n") - F.col("_rest_n")).alias("rest_others"),
+    )
+
+
+def form_reliability(cleaned: DataFrame) -> DataFrame:
+    """Per fixed form: coefficient alpha and the standard error of measurement.
+
+    Items of a form vary between sittings, so each covariance of two items comes from the
+    sittings that delivered both; pairs met together fewer than twice count as 0. ``alpha`` is
+    null for forms of one item or without any variance, ``sem`` also where alpha exceeds 1.
+
+    Pairs are formed inside a sitting, whose size the form bounds, and summed by partial aggregates.
+    """
+    df = without_repeats(cleaned).where(~is_bank_sitting())
+    rows = df.select("template_name", *SITTING_KEY, F.col("content_item_name").alias("item"), _points_scored(df).alias("score"))
+    taken = rows.groupBy("template_name", *SITTING_KEY).agg(F.array_sort(F.collect_list(F.struct("item", "score"))).alias("items"))
+    first = taken.select("template_name", "items", F.posexplode("items").alias("at", "a"))
+    pairs = first.select("template_name", "a", F.explode(F.slice("items", F.col("at") + 1, F.size("items"))).alias("b"))
+    covariances = pairs.groupBy("template_name", F.col("a.item").alias("one"), F.col("b.item").alias("other")).agg(
+        F.coalesce(F.covar_samp("a.score", "b.score"), F.lit(0.0)).alias("c")
+    )
+    same = F.col("one") == F.col("other")
+    sums = covariances.groupBy("template_name").agg(
+        F.count_if(same).alias("items"),
+        F.sum(F.when(same, F.col("c")).otherwise(F.lit(0.0))).alias("_own"),
+        F.sum(F.when(same, F.col("c")).otherwise(2 * F.col("c"))).alias("_all"),
+    )
+    k = F.col("items")
+    alpha = F.when((k > 1) & (F.col("_all") > ROUNDING), k / F.nullif(k - 1, F.lit(0)) * (1 - F.try_divide("_own", "_all")))
+    sittings = taken.groupBy("template_name").agg(F.count_distinct("activity_id").alias("sittings"))
+    return sittings.join(sums, "template_name").withColumn("alpha", alpha).select(
+        "template_name", "sittings", "items", "alpha",
+        F.when(F.col("alpha") <= 1, F.sqrt(F.col("_all") * (1 - F.col("alpha")))).alias("sem"),
+    )

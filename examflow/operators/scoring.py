@@ -112,3 +112,27 @@ def sitting_order(sittings: DataFrame) -> DataFrame:
     distinct = sittings.select("student_id", "activity_id", "timestamp_created").distinct()
     ranked = rank_within(distinct, "student_id", ["timestamp_created", "activity_id"], "sitting_order", F.trunc("timestamp_created", "month"))
     return ranked.select("student_id", "activity_id", "sitting_order")
+
+
+def practice_bank_scores(cleaned: DataFrame) -> DataFrame:
+    """Per practice-bank sitting its place in the student's sequence and its scores, with the student's overall result.
+
+    A bank has no fixed length, so the student's total is measured against ``bank_items``, the
+    distinct item names met by anyone. Shares of nothing attempted are null.
+    """
+    per = cleaned.groupBy(*SITTING_KEY).agg(
+        F.min("timestamp_created").alias("timestamp_created"), F.count("*").alias("items"), *_score_parts(cleaned)
+    )
+    ranked = rank_within(per, "student_id", ["timestamp_created", "activity_id"], "sitting_order", F.trunc("timestamp_created", "month"))
+    students = per.groupBy("student_id").agg(
+        F.sum("raw_score").alias("student_raw_score"), F.sum("attempted").alias("student_attempted")
+    )
+    bank_items = cleaned.select("content_item_name").distinct().agg(F.count("*")).scalar()
+    return ranked.join(students, "student_id").withColumn("bank_items", bank_items).select(
+        *SITTING_KEY, "sitting_order", "items", "attempted", "raw_score",
+        F.try_divide("raw_score", "items").alias("p_total"),
+        F.try_divide("raw_score", "attempted").alias("p_plus"),
+        "student_raw_score", "student_attempted", "bank_items",
+        F.try_divide("student_raw_score", "bank_items").alias("student_p_total"),
+        F.try_divide("student_raw_score", "student_attempted").alias("student_p_plus"),
+    )

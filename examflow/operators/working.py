@@ -61,9 +61,13 @@ def distinct_sittings(sittings: DataFrame) -> DataFrame:
 
 
 def working_responses(responses: DataFrame, sittings: DataFrame) -> DataFrame:
-    """Distinct responses inner-joined to distinct sittings on sitting and student."""
-    sit = distinct_sittings(sittings).select(*SITTING_KEY, *SITTING_ATTRIBUTES)
-    return distinct_responses(responses).join(sit, SITTING_KEY, "inner")
+    """Distinct responses inner-joined to distinct sittings on sitting and student.
+
+    Both sides are partitioned on that key first, so removing repeats, the join and the
+    sitting-level rules after it share one shuffle of each table.
+    """
+    sit = distinct_sittings(sittings.repartition(*SITTING_KEY)).select(*SITTING_KEY, *SITTING_ATTRIBUTES)
+    return distinct_responses(responses.repartition(*SITTING_KEY)).join(sit, SITTING_KEY, "inner")
 
 
 def with_tracking(df: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class Step:
 class SideTables:
     """Lists and maps the rules read. ``None`` means the list is absent and its rule is skipped."""
 
-    test_map: DataFrame
+    test_map: DataFrame | None = None
     section_map: DataFrame | None = None
     version_cutoffs: DataFrame | None = None
     old_versions: DataFrame | None = None
@@ -127,8 +127,8 @@ def build_steps(profile: CleaningProfile, side: SideTables) -> list[Step]:
         if enabled:
             steps.append(Step(name, section, sub, reason, kind, fn, reads_survivors))
 
-    if s.test_map is None and s.section_map is None:
-        raise ValueError("cleaning needs a test map or a section map")
+    if s.test_map is None and s.section_map is None and not p.qbank:
+        raise ValueError("cleaning fixed forms needs a test map or a section map")
     add("keep_mapped_sections", DISQUALIFIERS, ITEM_REMOVAL, "section not in section map", DROP,
         lambda df, i: rules.keep_mapped_sections(df, s.section_map, i), s.section_map is not None)
     add("drop_students_with_deleted", DISQUALIFIERS, USER_REMOVAL, "student has a deleted sitting", DROP,
@@ -432,10 +432,10 @@ def omission_ledger(result: CleaningResult) -> DataFrame:
 # --- Dataset jobs ------------------------------------------------------------------------------
 
 
-def prepare_responses(t: Tables, re_order: bool = True) -> DataFrame:
+def prepare_responses(t: Tables, re_order: bool = True, responses: DataFrame | None = None) -> DataFrame:
     """Working rows ready for cleaning: break screens removed, only versions the content file knows,
-    responses in canonical form."""
-    working = working_responses(t.responses, t.sittings)
+    responses in canonical form. ``responses`` takes the place of the table of that name."""
+    working = working_responses(t.responses if responses is None else responses, t.sittings)
     known = (
         t.item_versions.select("content_item_id", F.lower("content_item_name").alias("content_item_name"))
         .where(F.col("content_item_id").isNotNull() & F.col("content_item_name").isNotNull())
@@ -458,10 +458,16 @@ def standard_side_tables(t: Tables) -> SideTables:
 
 
 def run_standard_cleaning(
-    spark: SparkSession, base_dir: str, profile: CleaningProfile = STANDARD_PROFILE, materialise: bool = True
+    spark: SparkSession,
+    base_dir: str,
+    profile: CleaningProfile = STANDARD_PROFILE,
+    materialise: bool = True,
+    responses: DataFrame | None = None,
 ) -> CleaningResult:
+    """Clean the response table, or ``responses`` in its place."""
     t = Tables(spark, base_dir)
-    return clean_responses(prepare_responses(t), standard_side_tables(t), profile, sittings=t.sittings, materialise=materialise)
+    prepared = prepare_responses(t, responses=responses)
+    return clean_responses(prepared, standard_side_tables(t), profile, sittings=t.sittings, materialise=materialise)
 
 
 CLEANED_COLUMNS = [
