@@ -20,7 +20,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without lines that occur elsewhere; those left without a word go."""
-    cleaned = line_dedup.remove_repeated_lines(docs).where("removed_lines = 0 OR text RLIKE '[^ \\\\x09-\\\\x0D]'")
+    cleaned = line_dedup.remove_repeated_lines(docs).where(F.expr("removed_lines = 0") | F.col("text").rlike(r"[\p{L}\p{N}]"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from corpus_pipeline import drop_repeated_lines
 from examflow.llm.components import connected_components
 from examflow.llm.line_dedup import remove_repeated_lines
 from examflow.llm.ngram_join import near_duplicates
@@ -60,5 +63,13 @@ def test_one_line_of_each_group_stays(spark):
         "doc_id long, text string, root string",
     )
     found = {r.doc_id: (r.text, r.removed_lines, r.root) for r in remove_repeated_lines(docs).collect()}
-    assert found == {1: (f"{line}\nshort\n{own}", 0, "x"), 2: ("short", 1, "y"), 3: ("", 1, None), 4: (None, 0, None), 5: ("", 0, None)}
+    assert found == {1: (f"{line}\nshort\n{own}", 0, "x"), 2: ("", 2, "y"), 3: ("", 1, None), 4: (None, 0, None), 5: ("", 0, None)}
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_copies_leave_no_short_lines(spark):
+    text = "Opening hours\n---\nMonday to Friday\n\nThe museum shows paintings, maps and instruments from three centuries of trade"
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i in range(3)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumn("text", F.concat("text", F.lit("\n"), F.repeat(F.lit("="), F.col("doc_id").cast("int"))))
+    kept = drop_repeated_lines(spark, docs, "").collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(0, text + "\n")]
