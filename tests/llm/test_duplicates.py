@@ -73,3 +73,12 @@ def test_copies_leave_no_short_lines(spark):
     docs = docs.withColumn("text", F.concat("text", F.lit("\n"), F.repeat(F.lit("="), F.col("doc_id").cast("int"))))
     kept = drop_repeated_lines(spark, docs, "").collect()
     assert [(r.doc_id, r.text) for r in kept] == [(0, text + "\n")]
+
+
+def test_lines_are_compared_as_a_whole_in_any_script(spark):
+    rain = "monthly rainfall (mm): "
+    rows = [rain + " ".join(str(n * k % 97) for k in range(1, 20)) for n in (12, 31, 75)]
+    han = "".join(chr(0x4E00 + 37 * i) for i in range(90))
+    texts = ["\n".join(rows), han, han[:-1] + "\u4e01"]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], han, ""]
