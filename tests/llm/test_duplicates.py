@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
 from examflow.llm.components import connected_components
-from examflow.llm.line_dedup import remove_repeated_lines
+from examflow.llm.line_dedup import SHINGLE_CHARS, remove_repeated_lines
 from examflow.llm.ngram_join import near_duplicates
 
 
@@ -82,3 +82,26 @@ def test_lines_are_compared_as_a_whole_in_any_script(spark):
     texts = ["\n".join(rows), han, han[:-1] + "\u4e01"]
     found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.text for r in found] == [texts[0], han, ""]
+
+
+def test_similar_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines = []
+    for _ in range(40):
+        line = [rng.choice(letters) for _ in range(rng.choice([70, 120, 300]))]
+        for _ in range(12):  # copies of one line with edits around the threshold
+            edited = list(line)
+            for _ in range(rng.randrange(1 + len(line) // 40)):
+                edited[rng.randrange(len(edited))] = rng.choice(letters)
+            lines.append("".join(edited))
+    lines = list(dict.fromkeys(lines))
+    sets = [{x[i : i + SHINGLE_CHARS] for i in range(len(x) - SHINGLE_CHARS + 1)} for x in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.text} == set(group)
