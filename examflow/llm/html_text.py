@@ -3,8 +3,8 @@
 The standard library's parser streams events. Text between block-level tags is one line,
 scored by its characters per tag. Scores are smoothed with a Gaussian over neighbouring
 lines; lines above the threshold form the content cluster. The region to keep is the
-article or main element that holds most of the cluster, else the smallest element that
-does. Every line of the region is kept, short ones too, except those inside parts that are
+article or main element that holds most of the cluster, else the smallest container of the
+whole cluster. Every line of the region is kept, short ones too, except those inside parts that are
 never content: menus, headers, footers, sidebars, notices, adverts, forms and comments. A
 part that looks like one of these but holds the article, or most of the cluster, is a wrapper
 and is kept.
@@ -51,6 +51,10 @@ SKIPPED_NAMES = re.compile(
 # Whole names of what readers wrote, which can be longer than the article and wraps nothing else.
 READER_NAMES = re.compile(r"(?:^|\s)(?:comments?|disqus|disqus_thread|replies|respond)(?=$|\s)", re.IGNORECASE)
 CONTENT_TAGS = frozenset(("article", "main"))
+# Elements that hold one paragraph or item of a text, never all of it.
+PARTS = frozenset("blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre summary".split())
+# Characters per tag from which a line counts as a full paragraph, so that a very long one leaves the others in the cluster.
+FULL_RATIO = 300
 SMOOTHING = 1.5
 REACH = 3
 _KERNEL = np.array([math.exp(-(i**2) / (2 * SMOOTHING**2)) for i in range(-REACH, REACH + 1)])
@@ -150,7 +154,7 @@ class LineReader(HTMLParser):
 
 def content_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     """Which lines belong to the content cluster: smoothed text-to-tag ratio of at least half the mean, or the longest."""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = np.array([min(FULL_RATIO, len(text) / max(1, tags)) for text, tags, _ in lines])
     weight = np.convolve(np.ones(len(ratio)), _KERNEL)[REACH : REACH + len(ratio)]
     smooth = np.convolve(ratio, _KERNEL)[REACH : REACH + len(ratio)] / weight
     return smooth >= min(smooth.mean() / 2, smooth.max())
@@ -200,8 +204,8 @@ def main_text(html: str | None) -> str:
     main = {n for n in inside if reader.elements[n] in CONTENT_TAGS}
     if 2 * sum(len(t) for t, _, path in lines if main.intersection(path)) >= total and main:
         return "\n".join(text for text, _, path in lines if main.intersection(path))
-    # Elements are numbered in page order, so the last one with most of the content is the innermost.
-    region = max((n for n, size in inside.items() if 10 * size >= 8 * total), default=None)
+    # Elements are numbered in page order, so the last one with all of the content is the innermost.
+    region = max((n for n, size in inside.items() if size == total and reader.elements[n] in BLOCK_TAGS - PARTS), default=None)
     return "\n".join(text for text, _, path in lines if region is None or region in path)
 
 
