@@ -23,22 +23,24 @@ ASSIGNED_LENGTH = 12
 # A match of these is at least 18 and 16 characters long; shorter runs hold no longer match.
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_STRING = "[0-9a-f]{16,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 WINDOW = 20
 
 # Character classes of a candidate, tried in order, with the least entropy (bits) of its densest window.
 CLASSES: tuple[tuple[str, float], ...] = (
     ("^[0-9A-Fa-f]+$", 3.2),
+    ("^[A-Za-z]+$", 3.6),
     ("^[0-9a-z_-]+$", 3.7),
     ("^[0-9A-Z_-]+$", 3.7),
     ("", 3.9),
 )
-# Strings that look random but are no secrets: digits only, UUIDs, documentation samples, paths and slugs of words.
+# Strings that look random but are no secrets: digits only, UUIDs, documentation samples, paths and slugs of words, joined capitalised words.
 ALLOWED: tuple[str, ...] = (
     "^[0-9_+/=-]+$",
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     "(?i)example|sample|placeholder|changeme|dummy",
     "^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
+    "^[a-z]*([A-Z][a-z]+)+$",
 )
 
 
