@@ -13,7 +13,8 @@ bring unlike documents together.
 Equal sets are one node of the graph. Within a bucket of equal signatures each node is
 first compared with a few pivots; only nodes that this leaves in different components are
 compared with one another, behind a lossless bound on the symmetric difference. Every
-candidate is verified on the full sets.
+candidate is verified on the full sets. A link never leaves its component, so the links of
+each set are then counted among the members of its component, block by block.
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ _LEAST_ELEMENTS = (2, 3)
 _CELLS = 2048
 # How often the nodes of mixed buckets meet two new pivots each before they meet one another.
 PIVOT_TURNS = 3
+# Sets of a component that are compared with as many others at once when links are counted.
+BLOCK = 128
+# Different shingles that one step of the comparison looks at.
+_COLUMNS = 8192
 
 SHINGLED_SCHEMA = "n_shingles long, node long, signatures array<long>, sketch array<long>, shingles binary"
 
@@ -209,7 +214,7 @@ def near_duplicates(
 
     Words are separated by white space and compared with A-Z in lower case. A text of fewer
     words is one shingle. Returns one row per input row: the id, ``n_shingles`` (size of the
-    set), ``n_links`` (other distinct sets verified as linked while grouping) and
+    set), ``n_links`` (how many other distinct sets are linked with it) and
     ``component_id``, the smallest id reachable over links. A null or blank text has an
     empty set and is linked with nothing. Rows that repeat an id each get a row; rows with a
     null id take part and never name a component unless all its ids are null.
@@ -224,9 +229,7 @@ def near_duplicates(
     roots = connected_components(links)
     grouped = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    degree = (
-        links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    )
+    degree = _link_counts(table, roots, percent)
     named = grouped.join(least, "root").join(degree, "node", "left").select("node", "component_id", "n_links")
     return (
         table.select(doc_id, "n_shingles", "node")
@@ -239,6 +242,48 @@ def near_duplicates(
     )
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(column[-1]) + 1, _COLUMNS):
+        low, high = np.searchsorted(column, (first, first + _COLUMNS))
+        holds = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
+        holds[owner[low:high], column[low:high] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _link_counts(table: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``n_links`` of each ``node`` of ``roots``: the sets of its component that reach the threshold with it.
+
+    Each two blocks of a component meet in one group, so a large component is spread over many
+    groups and a set moves once for each block, not for each pair.
+    """
+
+    def count(group: pa.Table) -> pa.Table:
+        sets = [_unpack(packed.as_py()) for packed in group["shingles"]]
+        sizes, block = np.array([len(s) for s in sets]), group["block"].to_numpy()
+        common = _common(sets)
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        np.fill_diagonal(linked, False)
+        if block.min() != block.max():  # pairs within one block are counted where it meets itself
+            linked &= block[:, None] != block[None, :]
+        return pa.table({"node": group["node"], "n_links": pa.array(linked.sum(axis=1), pa.int64())})
+
+    blocks = roots.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = roots.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    sets = table.where("shingles IS NOT NULL").select("node", "shingles").join(roots, "node", "left_semi").dropDuplicates(["node"])
+    meeting = placed.join(sets, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    groups = meeting.select(
+        "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "shingles"
+    ).groupBy("root", "low", "high")
+    return groups.applyInArrow(count, "node long, n_links long").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def _links(table: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Verified links between nodes that connect every component.
 

@@ -42,6 +42,22 @@ def test_join_finds_every_link(spark):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_join_counts_all_links(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(300):  # copies of one text with edits, some of them too far from one another
+        edited = list(base)
+        for _ in range(rng.randrange(5)):
+            edited[rng.randrange(len(edited))] = f"x{rng.randrange(9)}"
+        texts.append(" ".join(edited))
+    sets = [shingles(t) for t in texts]
+    others = {frozenset(s) for s in sets}
+    expected = {i: sum(s != o and 100 * len(s & o) >= 75 * len(s | o) for o in others) for i, s in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in near_duplicates(docs).collect()} == expected
+
+
 def test_join_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
