@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm import bpe, html_text, language_model, line_dedup, mixing, nearest, ngram_join, quality_classifier, quality_rules, secret_scan
+from examflow.llm import (
+    alignment,
+    bpe,
+    html_text,
+    language_model,
+    line_dedup,
+    mixing,
+    nearest,
+    ngram_join,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    whitening,
+)
 from examflow.llm.tables import read_table
 
 
@@ -78,3 +92,21 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = quality_rules.ledger(read_table(spark, base_dir, "documents"))
     base, current = quality_rules.Policy.named("v1"), quality_rules.Policy.named("v2")
     return rows.withColumn("base_failed", ~quality_rules.passes(base)).withColumn("kept", quality_rules.passes(current))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the first 32 principal components, each scaled to unit variance."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up on every document."""
+    return alignment.align_tokenizers(read_table(spark, base_dir, "documents"))[0]
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document under a model that learns from four fifths of the labels."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    docs = read_table(spark, base_dir, "documents")
+    model = toxicity.fit(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
