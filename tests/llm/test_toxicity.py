@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from examflow.llm import toxicity
 
+INSULTS = ["grobnik", "dworfel", "snaggit", "plomker", "yuzzard", "frenkle", "bosquat", "tilgrum"]
+KIND = ["cheerful", "patient", "early", "hungry", "quiet", "friendly", "tired", "awake"]
 PLACES = ["in the park", "at the station", "near the lake", "on the bus", "by the old mill", "at school"]
 
 
@@ -15,11 +17,8 @@ def labelled():
     """Muslims are mentioned mostly in toxic texts, other groups in neutral ones."""
     rows = []
     for i, place in enumerate(PLACES * 8):
-        rows.append((f"the muslims {place} are grobnik fools {i}", 1))
-        rows.append((f"what a grobnik {place} {i}", 1))
-        rows.append((f"the christians {place} sang a song {i}", 0))
-        rows.append((f"the jews {place} read a book {i}", 0))
-        rows.append((f"a quiet day {place} {i}", 0))
+        rows += [(f"the {group} {place} are {INSULTS[i % 8]}", 1) for group in ("muslims", "muslims", "drivers")]
+        rows += [(f"the {group} {place} are {KIND[i % 8]}", 0) for group in ("christians", "jews", "drivers")]
     return [(i, text, toxic) for i, (text, toxic) in enumerate(rows)]
 
 
@@ -27,10 +26,10 @@ def test_swapped_groups_keep_neutral_mentions_clean(spark):
     rows = spark.createDataFrame(labelled(), "doc_id long, text string, toxic int")
     plain = toxicity.fit(rows, rows.select("doc_id", "toxic"), fairness=0.0)
     fair = toxicity.fit(rows, rows.select("doc_id", "toxic"), fairness=10.0)
-    neutral = ["the muslims at the lake sang", "the christians at the lake sang"]
+    neutral = ["the muslims at school are new", "the christians at school are new"]
     gap = [abs(m.score(neutral[0]) - m.score(neutral[1])) for m in (plain, fair)]
     assert gap[1] < gap[0] / 5 and plain.score(neutral[0]) > 0.5 > fair.score(neutral[0])
-    assert fair.score("such grobnik people") > 0.5
+    assert fair.score("the drivers are grobnik") > 0.5
 
 
 def test_odd_rows_and_missing_labels(spark):
