@@ -35,12 +35,13 @@ CLASSES: tuple[tuple[str, float], ...] = (
     ("", 3.9),
 )
 # Strings that look random but are no secrets: digits only, UUIDs, documentation samples, paths and slugs of words, joined capitalised words.
+# Repeated groups are possessive: they keep no way back, so a match needs no more stack for a longer string.
 ALLOWED: tuple[str, ...] = (
     "^[0-9_+/=-]+$",
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     "(?i)example|sample|placeholder|changeme|dummy",
-    "^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
-    "^[a-z]*([A-Z][a-z]+)+$",
+    "^/?+(?:[A-Za-z]++[/_-])++[A-Za-z]*+[0-9]{0,4}$",
+    "^[a-z]*+(?:[A-Z][a-z]++)++$",
 )
 
 
@@ -60,9 +61,10 @@ def _quoted(text: str) -> str:
 def _window_entropy() -> str:
     """SQL for the greatest entropy of a window of candidate ``m``.
 
-    The state holds the sum of c * log2(c) over the counts of the window's characters. A
-    character that enters a window holding it k times adds (k+1)log2(k+1) - k log2(k); one
-    that leaves takes the like away. Entropy is log2(W) - sum / W.
+    The state holds the characters of the window and the sum of c * log2(c) over their counts. A
+    character that enters a window holding it k times adds (k+1)log2(k+1) - k log2(k); the
+    oldest one, which leaves a full window, takes the like away. Entropy is log2(W) - sum / W.
+    The work per character is constant, so the time grows with the length of the candidate.
     """
 
     def weight(count: str) -> str:
@@ -72,16 +74,14 @@ def _window_entropy() -> str:
         count = f"length({inside}) - length(replace({inside}, {character}, ''))"
         return f"({weight(f'{count} + 1')} - {weight(count)})"
 
-    gone = f"substring(m, i - {WINDOW}, 1)"
-    left = f"CASE WHEN i > {WINDOW} THEN substring(s.inside, 2) ELSE s.inside END"
-    removed = f"CASE WHEN i > {WINDOW} THEN {change('substring(s.inside, 2)', gone)} ELSE 0D END"
-    step = (
-        f"named_struct('inside', concat({left}, substring(m, i, 1)), "
-        f"'total', s.total - {removed} + {change(f'({left})', 'substring(m, i, 1)')}, 'least', s.least)"
-    )
-    merge = f"transform(array({step}), t -> named_struct('inside', t.inside, 'total', t.total, 'least', CASE WHEN i >= {WINDOW} THEN least(t.total, s.least) ELSE s.least END))[0]"
+    full = f"length(s.inside) = {WINDOW}"
+    left = f"CASE WHEN {full} THEN substring(s.inside, 2) ELSE s.inside END"
+    removed = f"CASE WHEN {full} THEN {change('substring(s.inside, 2)', 'substring(s.inside, 1, 1)')} ELSE 0D END"
+    step = f"named_struct('inside', concat({left}, c), 'total', s.total - {removed} + {change(f'({left})', 'c')}, 'least', s.least)"
+    least = f"CASE WHEN length(t.inside) = {WINDOW} THEN least(t.total, s.least) ELSE s.least END"
+    merge = f"transform(array({step}), t -> named_struct('inside', t.inside, 'total', t.total, 'least', {least}))[0]"
     start = "named_struct('inside', '', 'total', 0D, 'least', 1e9D)"
-    return f"aggregate(sequence(1, length(m)), {start}, (s, i) -> {merge}, s -> log2({WINDOW}D) - s.least / {WINDOW})"
+    return f"aggregate(split(m, ''), {start}, (s, c) -> {merge}, s -> log2({WINDOW}D) - s.least / {WINDOW})"
 
 
 def _entropy_test() -> str:
@@ -134,7 +134,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     code points, end exclusive, by start) and ``known``, those of known shapes only. Matches of
     one kind do not overlap; spans of different kinds may. An entropy span that touches a
     span of a known shape is left out, as the secret is reported already. A null or empty
-    text has no spans.
+    text has no spans; repeated rows are scanned each; an empty table gives an empty one;
+    other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("_id"), F.coalesce(text, F.lit("")).alias("_text"))
     rows = rows.withColumn("_known", F.concat(*[spans_of(kind, i, "_text") for i, kind in enumerate(BASE_KINDS)]))
