@@ -70,7 +70,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, name):
 
 def test_rank_within_matches_window(spark, sf001):
     sittings = Tables(spark, sf001).sittings.select("student_id", "activity_id", "timestamp_created").distinct()
-    ours = rank_within(sittings, "student_id", ["timestamp_created", "activity_id"], "n", partitions=5)
+    ours = rank_within(sittings, "student_id", ["timestamp_created", "activity_id"], "n", F.trunc("timestamp_created", "month"))
     plain = sittings.withColumn("n", F.row_number().over(Window.partitionBy("student_id").orderBy("timestamp_created", "activity_id")))
     assert diff(spark_rows(ours.select("activity_id", "n")), spark_rows(plain.select("activity_id", "n"))) == ([], [])
 
