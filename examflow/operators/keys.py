@@ -200,6 +200,32 @@ def resolve_keys(item_versions: DataFrame, responses: DataFrame, observed: bool
     )
 
 
+def version_in_force(working: DataFrame, item_versions: DataFrame) -> DataFrame:
+    """The item version and answer key in force when each row's sitting was created.
+
+    A version comes into force when it was modified and stays until another of its name does; of versions
+    modified at the same moment the greater id wins, and null dates never count. ``outdated`` tells
+    whether the row answers another version; all added columns are null before the first version.
+
+    The history of an item is one sorted array, which a row searches from its end, so neither the
+    rows nor a much-used item are sorted or gathered.
+    """
+    history = (
+        with_canonical_answer(item_versions).where(F.col("last_modified").isNotNull())
+        .groupBy("content_item_name", "last_modified", "content_item_id").agg(F.min("canonical_answer").alias("key"))
+        .groupBy("content_item_name", "last_modified").agg(F.max_by(F.struct("content_item_id", "key"), "content_item_id").alias("version"))
+        .groupBy("content_item_name").agg(F.array_sort(F.collect_list(F.struct("last_modified", "version"))).alias("_history"))
+    )
+    begun = F.filter("_history", lambda v: v["last_modified"] <= F.col("timestamp_created"))
+    found = working.join(history, "content_item_name", "left").withColumn("_now", F.try_element_at(begun, F.lit(-1)))
+    version = F.col("_now.version.content_item_id")
+    return found.select(
+        "activity_id", "student_id", "item_position", "content_item_id", "content_item_name", "timestamp_created",
+        version.alias("in_force_id"), F.col("_now.last_modified").alias("in_force_since"), F.col("_now.version.key").alias("in_force_key"),
+        (F.col("content_item_id") != version).alias("outdated"),
+    )
+
+
 def check_answer_keys(responses: DataFrame, item_versions: DataFrame) -> DataFrame:
     """Per item version, its declared answers beside the answers that earned full credit.
 

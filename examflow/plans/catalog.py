@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examflow.plans import analysis, cleaning, cleaning_steps, extraction, preparation, reporting
+from examflow.plans import analysis, cleaning, cleaning_steps, extraction, modelling, preparation, reporting
 from examflow.streaming import extract_stream
 
-_MODULES = (extraction, preparation, cleaning_steps, reporting, cleaning, analysis, extract_stream)
+_MODULES = (extraction, preparation, cleaning_steps, reporting, cleaning, analysis, modelling, extract_stream)
 
 # Jobs whose function name differs from the query name.
 _RENAMED = {
