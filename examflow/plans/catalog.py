@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from examflow.plans import analysis, cleaning, cleaning_steps, extraction, modelling, preparation, reporting
-from examflow.streaming import extract_stream
+from examflow.streaming import clean_stream, extract_stream, session_stream
 
-_MODULES = (extraction, preparation, cleaning_steps, reporting, cleaning, analysis, modelling, extract_stream)
+_MODULES = (extraction, preparation, cleaning_steps, reporting, cleaning, analysis, modelling, extract_stream, clean_stream, session_stream)
 
 # Jobs whose function name differs from the query name.
 _RENAMED = {

@@ -25,22 +25,12 @@ from examflow.operators import extract as X
 from examflow.session import output_root
 from examflow.sources.schemas import ITEM_EVENTS
 from examflow.sources.tables import Tables, table_path
+from examflow.streaming.files import read_batches, read_file_stream, write_batch
 
 ROWS_DIR = "rows"
 KEYS_DIR = "changed"
 
 
-def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Item events as a stream; ``source`` is a folder of files or a single table file."""
-    reader = spark.readStream.schema(ITEM_EVENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    return reader.parquet(source)
-
-
 def instance_state(events: DataFrame) -> DataFrame:
     """Per item instance: newest submission ``s``, newest event ``f`` and the delivered placements."""
     added = F.col("event_type") == F.lit("add_content")
@@ -76,18 +66,16 @@ class ExtractUpsert:
         rows = X.assemble_responses(
             delivered, changed.select(*X.INSTANCE_KEY, "s", "f"), t.item_versions, t.item_tag_links, keep=("parent_instance_id",)
         )
-        rows.write.mode("overwrite").parquet(os.path.join(self.output, ROWS_DIR, f"batch_id={batch_id}"))
-        changed.select(*X.INSTANCE_KEY).write.mode("overwrite").parquet(
-            os.path.join(self.output, KEYS_DIR, f"batch_id={batch_id}")
-        )
+        write_batch(rows, self.output, ROWS_DIR, batch_id)
+        write_batch(changed.select(*X.INSTANCE_KEY), self.output, KEYS_DIR, batch_id)
         changed.unpersist()
 
 
 def current_extract(spark: SparkSession, output: str) -> DataFrame:
     """The upserted extract: per item instance, the rows of the latest batch that changed it."""
-    keys = spark.read.parquet(os.path.join(output, KEYS_DIR))
+    keys = read_batches(spark, output, KEYS_DIR)
     latest = keys.groupBy(*X.INSTANCE_KEY).agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(os.path.join(output, ROWS_DIR)).withColumnRenamed("content_item_id", "item_id")
+    rows = read_batches(spark, output, ROWS_DIR).withColumnRenamed("content_item_id", "item_id")
     current = rows.join(latest, [*X.INSTANCE_KEY, "batch_id"], "inner").withColumnRenamed("item_id", "content_item_id")
     return current.select(*X.EXTRACT_COLUMNS).distinct()
 
@@ -105,7 +93,7 @@ def run_extract_stream(
     Running again with the same folders continues where the last run stopped.
     """
     tables = Tables(spark, base_dir)
-    events = read_event_stream(spark, source or table_path(base_dir, "item_events"), max_files_per_trigger)
+    events = read_file_stream(spark, source or table_path(base_dir, "item_events"), ITEM_EVENTS, max_files_per_trigger)
     query = (
         instance_state(events)
         .writeStream.outputMode("update")
