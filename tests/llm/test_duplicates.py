@@ -100,6 +100,14 @@ def test_lines_are_compared_as_a_whole_in_any_script(spark):
     assert [r.text for r in found] == [texts[0], han, ""]
 
 
+def test_clashing_columns_and_a_very_long_line(spark):
+    # The words are made up for the test.
+    long = " ".join(f"word{i * 7919 % 10_007}" for i in range(200_000))
+    rows = [(1, long, "a", 1), (2, long[:-3] + "xyz", "b", 2), (3, "one line of its own that is neither short nor repeated anywhere else", "c", 3)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _i string, _gone int")).orderBy("doc_id").collect()
+    assert [(r.text, r["_i"], r["_gone"], r.removed_lines) for r in found] == [(long, "a", 1, 0), ("", "b", 2, 1), (rows[2][1], "c", 3, 0)]
+
+
 def test_similar_lines_equal_brute_force(spark):
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz"
