@@ -9,6 +9,7 @@ binary search, so a model may exceed the memory of a worker.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -94,6 +95,14 @@ class Shards:
             out.write(values.astype(self.value).tobytes())
         files.move(part, path)
 
+    def check(self, written: int) -> None:
+        """Raise an error unless all shards that tasks wrote are in the folder as seen from here."""
+        files, path = fs.FileSystem.from_uri(self.folder)
+        whole = re.compile(f"{self.name}-[0-9]+")
+        found = sum(bool(whole.fullmatch(f.base_name)) for f in files.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+        if found != written:
+            raise FileNotFoundError(f"{found} of {written} files of the model are in {self.folder}; all executors must share that folder")
+
     def read(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Map a shard into memory; folders that are no local path are read over the network."""
         if shard not in self.opened:
@@ -213,7 +222,7 @@ def train(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Langua
         first, second, n = np.repeat(column("firsts", "<u8"), column("lengths", "<u4")), column("seconds", "<u8"), column("counts", "<u4")
         keys, at, back = np.unique(pair_hash(first, second), return_index=True, return_inverse=True)
         n = np.bincount(back, weights=n)
-        pairs.write(table["shard"][0].as_py(), keys, n)
+        pairs.write(table["shard"][0].as_py(), keys, np.minimum(n, np.iinfo(pairs.value).max))
         contexts, context = np.unique(first[at], return_inverse=True)
         words, ends = np.unique(second[at], return_counts=True)
         level = [np.bincount(context, weights=n == 1), np.bincount(context, weights=n == 2), np.bincount(context, weights=n > 2)]
@@ -224,19 +233,22 @@ def train(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Langua
         of_counts = [np.zeros(len(ends), dtype=np.int64) for _ in range(4)]
         for i in range(4):
             of_counts[i][0] = np.count_nonzero(n == i + 1)
+        written = np.zeros(len(ends), dtype=np.int64)
+        written[0] = 1
         return pa.table(
-            [pa.array(np.concatenate([contexts, words]).view(np.int64)), *map(pa.array, (*columns, ends, *of_counts))],
-            names=["word", "once", "twice", "more", "ends", "n1", "n2", "n3", "n4"],
+            [pa.array(np.concatenate([contexts, words]).view(np.int64)), *map(pa.array, (*columns, ends, *of_counts, written))],
+            names=["word", "once", "twice", "more", "ends", "n1", "n2", "n3", "n4", "written"],
         )
 
-    schema = "word long, once long, twice long, more long, ends long, n1 long, n2 long, n3 long, n4 long"
+    schema = "word long, once long, twice long, more long, ends long, n1 long, n2 long, n3 long, n4 long, written long"
     packed = rows.mapInArrow(pack, "shard long, firsts binary, lengths binary, seconds binary, counts binary")
     merged = packed.groupBy("shard").applyInArrow(merge, schema)
     parts = merged.withColumn("n", F.lit(0).cast("long")).unionByName(counts, allowMissingColumns=True)
-    fields = ["once", "twice", "more", "ends", "n1", "n2", "n3", "n4", "n"]
+    fields = ["once", "twice", "more", "ends", "n1", "n2", "n3", "n4", "written", "n"]
     words = stored(parts.groupBy("word").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in fields]))
 
-    of_pairs = words.agg(*[F.sum(f"n{i}") for i in range(1, 5)], F.coalesce(F.sum("ends"), F.lit(0)), F.count_if(F.col("ends") > 0)).first()
+    of_pairs = words.agg(*[F.sum(f"n{i}") for i in range(1, 5)], F.coalesce(F.sum("ends"), F.lit(0)), F.count_if(F.col("ends") > 0), F.coalesce(F.sum("written"), F.lit(0))).first()
+    pairs.check(of_pairs[6])
     high = discounts(*[of_pairs[i] or 0 for i in range(4)])
     ends_total, types = max(of_pairs[4], 1), of_pairs[5]
     of_ends = words.agg(*_by_count("ends"), F.count_if(F.col("ends") > 2)).first()
@@ -261,7 +273,7 @@ def train(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Langua
         word_shards.write(table["shard"][0].as_py(), hashes[order], values)
         return pa.table({"written": [len(hashes)]})
 
-    valued.groupBy("shard").applyInArrow(keep, "written long").agg(F.sum("written")).collect()
+    word_shards.check(valued.groupBy("shard").applyInArrow(keep, "written long").count())
     return LanguageModel(word_shards, pairs, hot, total, vocabulary, high, unseen)
 
 

@@ -21,9 +21,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder name under the shared checkpoint folder, or under the warehouse where none is set."""
+    """A new folder name under the shared checkpoint folder, or under the warehouse where none is set.
+
+    The name includes the file system that Spark would use, so other readers find the same folder.
+    """
     root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"{whole.rstrip('/')}/llm-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:
