@@ -82,7 +82,9 @@ def fit(
     """
     labelled = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(label).alias("_label")).distinct()
     share = min(1.0, 1.2 * most_rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(most_rows)
+    chosen = labelled.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Ordered by the hash, so a rerun takes the same documents.
+    chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "_label").limit(most_rows)
     sample = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
