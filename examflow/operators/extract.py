@@ -63,11 +63,17 @@ def last_event(item_events: DataFrame) -> DataFrame:
     return picked.select(*INSTANCE_KEY, *[F.col(f"_f.{c}").alias(c) for c in LAST_EVENT_COLUMNS])
 
 
-def instance_outcomes(item_events: DataFrame) -> DataFrame:
-    """Newest submission ``s`` and newest event ``f`` of each item instance, from one scan and one shuffle."""
+def instance_state(item_events: DataFrame) -> DataFrame:
+    """Per item instance: newest submission ``s``, newest event ``f`` and the distinct places it was delivered in.
+
+    One scan and one shuffle, for a stored log as for a stream.
+    """
+    added = F.col("event_type") == F.lit("add_content")
+    place = F.struct("activity_id", "section_id", F.lower("item_name").alias("item_name"), "position", "scorable")
     return item_events.groupBy(*INSTANCE_KEY).agg(
         _newest(SUBMISSION_COLUMNS, _is_submission()).alias("s"),
         _newest(LAST_EVENT_COLUMNS).alias("f"),
+        F.collect_set(F.when(added, place)).alias("placements"),
     )
 
 
@@ -99,9 +105,7 @@ def delivered_items(
         "activity_id", "section_id", *INSTANCE_KEY, F.lower("item_name").alias("item_name"), "position", "scorable"
     ).distinct()
     return (
-        added.join(titled_sections(section_starts), ["activity_id", "section_id"], "inner")
-        .join(started_sittings(sitting_events), "activity_id", "left_semi")
-        .join(sitting_students(sittings), "activity_id", "inner")
+        added.join(open_sections(section_starts, sitting_events, sittings), ["activity_id", "section_id"], "inner")
         .select(
             "student_id", "activity_id", "section_id", "section_title", *INSTANCE_KEY,
             "item_name", "position", "scorable",
@@ -143,16 +147,28 @@ def whole_second(t: Column) -> Column:
     return (t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), second - F.floor(second))).cast("timestamp_ntz")
 
 
+def open_sections(section_starts: DataFrame, sitting_events: DataFrame, sittings: DataFrame) -> DataFrame:
+    """Titled sections of started sittings, with the student."""
+    return (
+        titled_sections(section_starts)
+        .join(started_sittings(sitting_events), "activity_id", "left_semi")
+        .join(sitting_students(sittings), "activity_id", "inner")
+    )
+
+
 def assemble_responses(
-    delivered: DataFrame, outcomes: DataFrame, item_versions: DataFrame, item_tag_links: DataFrame, keep: tuple[str, ...] = ()
+    instances: DataFrame, sections: DataFrame, item_versions: DataFrame, item_tag_links: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Build response rows from delivered items and per-instance outcomes (columns ``s`` and ``f``).
+    """Build response rows from the state of item instances and the sections of :func:`open_sections`.
 
     The submission is attached only when it was made in the delivered section, the last
-    event only when it belongs to the same sitting. ``keep`` names columns of ``delivered`` to
+    event only when it belongs to the same sitting. ``keep`` names columns of ``instances`` to
     carry along.
     """
-    joined = delivered.join(outcomes, INSTANCE_KEY, "left")
+    placed = instances.select(*INSTANCE_KEY, "s", "f", F.explode("placements").alias("_p")).select(
+        *INSTANCE_KEY, "s", "f", "_p.activity_id", "_p.section_id", "_p.item_name", "_p.position", "_p.scorable"
+    )
+    joined = placed.join(sections, ["activity_id", "section_id"], "inner")
     s_ok = F.col("s").isNotNull() & (F.col("s.section_id") == F.col("section_id"))
     f_ok = F.col("f").isNotNull() & (F.col("f.activity_id") == F.col("activity_id"))
 
@@ -200,9 +216,8 @@ def extract_responses(
     item_tag_links: DataFrame,
 ) -> DataFrame:
     """One response row per delivered item: status, final response, score and timing."""
-    delivered = delivered_items(item_events, section_starts, sitting_events, sittings)
-    outcomes = instance_outcomes(item_events.join(delivered.select(*INSTANCE_KEY).distinct(), INSTANCE_KEY, "left_semi"))
-    return assemble_responses(delivered, outcomes, item_versions, item_tag_links)
+    sections = open_sections(section_starts, sitting_events, sittings)
+    return assemble_responses(instance_state(item_events), sections, item_versions, item_tag_links)
 
 
 def exclude_test_accounts(person_emails: DataFrame, domains: list[str]) -> DataFrame:

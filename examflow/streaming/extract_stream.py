@@ -31,19 +31,6 @@ ROWS_DIR = "rows"
 KEYS_DIR = "changed"
 
 
-def instance_state(events: DataFrame) -> DataFrame:
-    """Per item instance: newest submission ``s``, newest event ``f`` and the delivered placements."""
-    added = F.col("event_type") == F.lit("add_content")
-    placement = F.struct(
-        "activity_id", "section_id", F.lower("item_name").alias("item_name"), "position", "scorable"
-    )
-    return events.groupBy(*X.INSTANCE_KEY).agg(
-        X._newest(X.SUBMISSION_COLUMNS, X._is_submission()).alias("s"),
-        X._newest(X.LAST_EVENT_COLUMNS).alias("f"),
-        F.collect_set(F.when(added, placement)).alias("placements"),
-    )
-
-
 class ExtractUpsert:
     """The ``foreachBatch`` writer: response rows of the changed instances, written under the batch id."""
 
@@ -54,18 +41,8 @@ class ExtractUpsert:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         t = self.tables
         changed = changed.persist()  # read several times; else each read repeats the stateful aggregate
-        placements = changed.select(*X.INSTANCE_KEY, F.explode("placements").alias("p")).select(
-            *X.INSTANCE_KEY, "p.activity_id", "p.section_id", "p.item_name", "p.position", "p.scorable"
-        )
-        delivered = (
-            placements.join(X.titled_sections(t.section_starts), ["activity_id", "section_id"], "inner")
-            .join(X.started_sittings(t.sitting_events), "activity_id", "left_semi")
-            .join(X.sitting_students(t.sittings), "activity_id", "inner")
-            .distinct()
-        )
-        rows = X.assemble_responses(
-            delivered, changed.select(*X.INSTANCE_KEY, "s", "f"), t.item_versions, t.item_tag_links, keep=("parent_instance_id",)
-        )
+        sections = X.open_sections(t.section_starts, t.sitting_events, t.sittings)
+        rows = X.assemble_responses(changed, sections, t.item_versions, t.item_tag_links, keep=("parent_instance_id",))
         write_batch(rows, self.output, ROWS_DIR, batch_id)
         write_batch(changed.select(*X.INSTANCE_KEY), self.output, KEYS_DIR, batch_id)
         changed.unpersist()
@@ -95,7 +72,7 @@ def run_extract_stream(
     tables = Tables(spark, base_dir)
     events = read_file_stream(spark, source or table_path(base_dir, "item_events"), ITEM_EVENTS, max_files_per_trigger)
     query = (
-        instance_state(events)
+        X.instance_state(events)
         .writeStream.outputMode("update")
         .foreachBatch(ExtractUpsert(tables, output))
         .option("checkpointLocation", checkpoint)

@@ -7,11 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from examflow.operators.extract import whole_second
+from examflow.operators.extract import instance_state, whole_second
 from examflow.operators.scoring import sitting_order
 from examflow.plans import extraction, preparation
 from examflow.sources.tables import Tables
-from examflow.streaming.extract_stream import ExtractUpsert, current_extract, instance_state
+from examflow.streaming.extract_stream import ExtractUpsert, current_extract
 
 
 @pytest.mark.parametrize(
