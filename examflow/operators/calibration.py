@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examflow.functions.conditions import is_bank_sitting
-from examflow.operators.reports import version_max_points, without_repeats
+from examflow.operators.keys import version_max_points
+from examflow.operators.reports import without_repeats
 from examflow.session import cut_lineage
 
 

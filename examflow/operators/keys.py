@@ -89,17 +89,17 @@ def current_keys(item_versions: DataFrame) -> DataFrame:
     )
 
 
+def with_several_answers(answers: DataFrame, by: str) -> DataFrame:
+    """Items (column ``by``) with more than one distinct ``canonical_answer``; null counts as one."""
+    several = F.count_distinct(F.struct("canonical_answer")) > 1
+    return answers.groupBy(by).agg(several.alias("_several")).where("_several").select(by)
+
+
 def conflicting_keys(item_versions: DataFrame) -> DataFrame:
     """Every version row of item names with more than one distinct canonical key (null counts)."""
     keyed = with_canonical_answer(item_versions)
-    names = (
-        keyed.groupBy("content_item_name")
-        .agg(F.count_distinct(F.struct("canonical_answer")).alias("_keys"))
-        .where(F.col("_keys") > 1)
-        .select("content_item_name")
-    )
     return (
-        keyed.join(names, "content_item_name", "left_semi")
+        keyed.join(with_several_answers(keyed, "content_item_name"), "content_item_name", "left_semi")
         .select("content_item_name", "content_item_id", "canonical_answer", "last_modified")
         .distinct()
     )
@@ -117,46 +117,85 @@ def superseded_keys(item_versions: DataFrame) -> DataFrame:
     )
 
 
-def scored_correct(responses: DataFrame, full_credit: bool = False) -> DataFrame:
-    """Distinct response rows that earned exactly one point (or, with ``full_credit``, the item maximum
-    when ``max_points`` is present), with the response in canonical form as ``response``."""
+def version_max_points(item_versions: DataFrame) -> DataFrame:
+    """Greatest non-null maximum points of each (item id, lower-cased name)."""
+    return (
+        lowered_content(item_versions)
+        .groupBy(*VERSION_KEY)
+        .agg(F.max("max_points").alias("max_points"))
+        .where(F.col("max_points").isNotNull())
+    )
+
+
+def scored_correct(responses: DataFrame, full_marks: DataFrame | None = None) -> DataFrame:
+    """Distinct response rows that earned exactly one point, with the response in canonical form as ``response``.
+
+    With ``full_marks`` (the result of :func:`version_max_points`) rows must have earned their
+    version's maximum instead; versions without a positive maximum have none.
+    """
     rows = distinct_responses(responses)
-    score = F.col("item_score")
-    correct = (score == F.col("max_points")) if full_credit and "max_points" in rows.columns else (score == F.lit(1.0))
-    return rows.where(correct).withColumn("response", canonical_response("raw_response"))
+    if full_marks is None:
+        rows = rows.where(F.col("item_score") == F.lit(1.0))
+    else:
+        marks = full_marks.where("max_points > 0").select(*VERSION_KEY, F.col("max_points").alias("_full"))
+        rows = rows.join(marks, VERSION_KEY).where(F.col("item_score") == F.col("_full")).drop("_full")
+    return rows.withColumn("response", canonical_response("raw_response"))
+
+
+def observed_answers(responses: DataFrame, full_marks: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`scored_correct` that really hold an answer: not null, blank or the omission code."""
+    r = F.col("raw_response")
+    return scored_correct(responses, full_marks).where(r.isNotNull() & (r != F.lit(OMIT_CODE)) & (strip_ws(r) != F.lit("")))
 
 
-def infer_keys(responses: DataFrame) -> DataFrame:
-    """Infer each item name's key from responses that scored exactly one point, most recent first.
+def infer_keys(responses: DataFrame, by: str = "content_item_name", full_marks: DataFrame | None = None) -> DataFrame:
+    """Infer each item's key from responses that scored exactly one point, most recent first.
 
     Per version, the canonical response seen most recently wins (ties to the greater text);
     per name, the version whose chosen response was seen most recently (ties to the greater id).
+    With ``by="content_item_id"`` every version keeps its own key. For ``full_marks`` see
+    :func:`scored_correct`.
     """
-    r = F.col("raw_response")
-    rows = scored_correct(responses).where(
-        F.col("item_submitted_timestamp").isNotNull() & r.isNotNull() & (r != F.lit("0")) & (strip_ws(r) != F.lit(""))
-    )
+    (other,) = (c for c in VERSION_KEY if c != by)
+    rows = observed_answers(responses, full_marks).where(F.col("item_submitted_timestamp").isNotNull())
     per_response = rows.groupBy(*VERSION_KEY, "response").agg(F.max("item_submitted_timestamp").alias("last_seen"))
     per_version = per_response.groupBy(*VERSION_KEY).agg(F.max(F.struct("last_seen", "response")).alias("_best"))
-    per_name = per_version.groupBy("content_item_name").agg(
-        F.max(F.struct(F.col("_best.last_seen"), F.col("content_item_id"), F.col("_best.response"))).alias("_pick")
+    per_item = per_version.groupBy(by).agg(
+        F.max(F.struct(F.col("_best.last_seen"), F.col(other), F.col("_best.response"))).alias("_pick")
     )
-    return per_name.select(
+    return per_item.withColumn(other, F.col(f"_pick.{other}")).select(
         "content_item_name",
-        F.col("_pick.content_item_id").alias("content_item_id"),
+        "content_item_id",
         F.col("_pick.response").alias("inferred_key"),
         F.col("_pick.last_seen").alias("last_seen"),
     )
 
 
-def describe_key_conflicts(responses: DataFrame, item_versions: DataFrame) -> DataFrame:
-    """For names with conflicting keys: students and first/last date per response scoring exactly 1.
-
-    With no conflict the result is simply empty.
+def known_answers(
+    item_versions: DataFrame, responses: DataFrame, observed: bool, full_marks: DataFrame | None = None
+) -> DataFrame:
+    """Item ids and names with each ``canonical_answer``: the declared keys, or the answers that earned credit."""
+    if observed:
+        return observed_answers(responses, full_marks).select(*VERSION_KEY, F.col("response").alias("canonical_answer"))
+    return with_canonical_answer(item_versions).select(*VERSION_KEY, "canonical_answer")
+
+
+def describe_key_conflicts(
+    responses: DataFrame,
+    item_versions: DataFrame,
+    by: str = "content_item_name",
+    observed: bool = False,
+    full_marks: DataFrame | None = None,
+) -> DataFrame:
+    """For items with conflicting keys: students and first/last date per response scoring exactly 1.
+
+    Items are names, or versions with ``by="content_item_id"``. Keys conflict as declared, or
+    with ``observed`` when different answers earned credit. With no conflict the result is
+    simply empty. For ``full_marks`` see :func:`scored_correct`.
     """
-    names = conflicting_keys(item_versions).select("content_item_name").distinct()
-    rows = scored_correct(responses).where(F.col("raw_response").isNotNull()).join(names, "content_item_name", "left_semi")
-    return rows.groupBy("content_item_name", "response").agg(
+    items = with_several_answers(known_answers(item_versions, responses, observed, full_marks), by)
+    rows = scored_correct(responses, full_marks).where(F.col("raw_response").isNotNull()).join(items, by, "left_semi")
+    return rows.groupBy(by, "response").agg(
         F.count_distinct("student_id").alias("students"),
         F.min("item_submitted_timestamp").alias("first_seen"),
         F.max("item_submitted_timestamp").alias("last_seen"),
@@ -170,33 +209,39 @@ class ResolvedKeys:
     conflict_summary: DataFrame
 
 
-def resolve_keys(item_versions: DataFrame, responses: DataFrame, observed: bool = False) -> ResolvedKeys:
-    """Answer keys by item name.
-
-    Declared mode gives one row per distinct (name, canonical key), null keys excluded, with
-    ``conflicting`` true when the name has more than one key. Observed mode takes the keys
-    inferred from responses instead. Both also return the conflicting pairs and the summary
-    of :func:`describe_key_conflicts`.
+def resolve_keys(
+    item_versions: DataFrame,
+    responses: DataFrame,
+    observed: bool = False,
+    by: str = "content_item_name",
+    full_credit: bool = False,
+) -> ResolvedKeys:
+    """Answer keys by item name, or by version with ``by="content_item_id"``.
+
+    Declared mode gives one row per distinct (item, canonical key), null keys excluded.
+    Observed mode gives the one key that :func:`infer_keys` finds for each item; answers count
+    when they earned one point, or with ``full_credit`` the version's maximum. In both,
+    ``conflicting`` is true when the item has more than one such key or answer;
+    ``conflicting_pairs`` lists all of these and ``conflict_summary`` is the table of
+    :func:`describe_key_conflicts`.
     """
+    full_marks = version_max_points(item_versions) if full_credit else None
+    pairs = (
+        known_answers(item_versions, responses, observed, full_marks)
+        .where(F.col("canonical_answer").isNotNull())
+        .select(by, "canonical_answer")
+        .distinct()
+    )
+    flags = pairs.groupBy(by).agg((F.count("*") > 1).alias("conflicting"))
+    flagged = pairs.join(flags, by).select(by, "canonical_answer", "conflicting")
+    keys = flagged
     if observed:
-        keys = infer_keys(responses).select(
-            "content_item_name", F.col("inferred_key").alias("canonical_answer"), F.lit(False).alias("conflicting")
-        )
-    else:
-        pairs = (
-            with_canonical_answer(item_versions)
-            .where(F.col("canonical_answer").isNotNull())
-            .select("content_item_name", "canonical_answer")
-            .distinct()
-        )
-        per_name = pairs.groupBy("content_item_name").agg(F.count("*").alias("_n"))
-        keys = pairs.join(per_name, "content_item_name").select(
-            "content_item_name", "canonical_answer", (F.col("_n") > 1).alias("conflicting")
-        )
+        inferred = infer_keys(responses, by, full_marks).select(by, F.col("inferred_key").alias("canonical_answer"))
+        keys = inferred.join(flags, by).select(by, "canonical_answer", "conflicting")
     return ResolvedKeys(
         keys=keys,
-        conflicting_pairs=keys.where(F.col("conflicting")),
-        conflict_summary=describe_key_conflicts(responses, item_versions),
+        conflicting_pairs=flagged.where("conflicting"),
+        conflict_summary=describe_key_conflicts(responses, item_versions, by, observed, full_marks),
     )
 
 

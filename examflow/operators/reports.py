@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.conditions import NOT_REACHED, RESPONDED, attempted_expr, is_bank_sitting
 from examflow.functions.text import score_text
-from examflow.operators.keys import VERSION_KEY, current_keys, infer_keys, lowered_content, rollup_interaction_types
+from examflow.operators.keys import VERSION_KEY, current_keys, infer_keys, rollup_interaction_types, version_max_points
 from examflow.operators.working import SITTING_KEY
 
 MISSING_CELL = "-99"
@@ -32,29 +32,22 @@ def _seen() -> Column:
     return F.col("item_status") != F.lit(NOT_REACHED)
 
 
-def version_max_points(item_versions: DataFrame) -> DataFrame:
-    """Greatest non-null maximum points of each (item id, lower-cased name)."""
-    return (
-        lowered_content(item_versions)
-        .groupBy(*VERSION_KEY)
-        .agg(F.max("max_points").alias("max_points"))
-        .where(F.col("max_points").isNotNull())
-    )
-
-
-def response_matrices(working: DataFrame) -> DataFrame:
+def response_matrices(working: DataFrame, timed_only: bool = False) -> DataFrame:
     """Student-by-item cells of score, response and milliseconds, in long form.
 
     One row per student and per item name present anywhere in the data. A student's cell
     comes from their earliest exposure (sitting creation, sitting id, position). A cell is
     ``-99`` when there is no row, the row was not reached, or the value is null; ``.``
-    when the row was not attempted; otherwise the value as text.
+    when the row was not attempted; otherwise the value as text. With ``timed_only`` rows
+    without any time on the item are left out first, so they count as never met.
 
     The grid is built per student: the student's cells are gathered into a list (at most one
     entry per item name), the list of all names arrives as a one-row scalar subquery, and the
     names the student never met are added by a set difference, in time linear in the names.
     """
     df = without_repeats(working).withColumn("_attempted", _attempted(working))
+    if timed_only:
+        df = df.where("milliseconds_used > 0")
     first = df.groupBy("student_id", "content_item_name").agg(
         F.min(
             F.struct(
@@ -106,9 +99,33 @@ def response_matrices(working: DataFrame) -> DataFrame:
     )
 
 
+def matrix_columns(working: DataFrame, by_position: bool = False) -> list[str]:
+    """Item names in the column order of a wide matrix: by name, or by form and position.
+
+    An item on several forms stands where the first of them, by name, has it. One name per
+    item reaches the driver, as every name becomes a column.
+    """
+    place = F.min(F.struct("template_name", "item_position"))
+    items = without_repeats(working).groupBy("content_item_name").agg(place.alias("_place"))
+    order = ["_place", "content_item_name"] if by_position else ["content_item_name"]
+    return [r.content_item_name for r in items.orderBy(*order).select("content_item_name").collect()]
+
+
 def response_matrix_wide(long_cells: DataFrame, value: str, item_names: list[str]) -> DataFrame:
-    """One of the matrices in wide form: a row per student, a column per listed item name."""
-    return long_cells.groupBy("student_id").pivot("content_item_name", item_names).agg(F.first(value))
+    """One of the matrices in wide form: a row per student, a column per listed item name in that order.
+
+    An item that nobody met is ``-99`` for all.
+    """
+    wide = long_cells.groupBy("student_id").pivot("content_item_name", item_names).agg(F.first(value))
+    return wide.fillna(MISSING_CELL)
+
+
+def _current_content(item_versions: DataFrame) -> DataFrame:
+    """Points, interaction types, key and number of choices of each item name's current version."""
+    tags = rollup_interaction_types(item_versions).select(*VERSION_KEY, "tags")
+    return current_keys(item_versions).join(tags, VERSION_KEY, "left").select(
+        "content_item_name", "max_points", "tags", "correct_answer", "count_choices"
+    )
 
 
 def item_statistics(working: DataFrame, item_versions: DataFrame) -> DataFrame:
@@ -123,13 +140,8 @@ def item_statistics(working: DataFrame, item_versions: DataFrame) -> DataFrame:
         F.min("item_submitted_timestamp").alias("first_date"),
         F.max("item_submitted_timestamp").alias("last_date"),
     )
-    current = current_keys(item_versions)
-    tags = rollup_interaction_types(item_versions).select(*VERSION_KEY, "tags")
-    meta = current.join(tags, VERSION_KEY, "left").select(
-        "content_item_name", "max_points", "tags", "correct_answer", "count_choices"
-    )
     mean = F.try_divide(F.col("total_score"), F.col("attempted"))
-    return per.join(meta, "content_item_name", "left").select(
+    return per.join(_current_content(item_versions), "content_item_name", "left").select(
         "content_item_name",
         "seen",
         "attempted",
@@ -183,8 +195,15 @@ def item_discrimination(working: DataFrame) -> DataFrame:
     )
 
 
-def item_form_statistics(working: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per item and form: positions, attempts, exposures, summed score and dates, with the inferred key."""
+def item_form_statistics(
+    working: DataFrame, responses: DataFrame, item_versions: DataFrame | None = None, bank: bool = False
+) -> DataFrame:
+    """Per item and form: positions, attempts, exposures, summed score and dates, with the inferred key.
+
+    With ``item_versions`` the interaction types (``tags``) and ``count_choices`` of the item's
+    current version are added. Items that the catalogue lacks stay, with nulls; for practice
+    banks (``bank``) they go.
+    """
     df = without_repeats(working)
     att = _attempted(df)
     per = df.groupBy("content_item_name", "template_name").agg(
@@ -196,7 +215,11 @@ def item_form_statistics(working: DataFrame, responses: DataFrame) -> DataFrame:
         F.max("item_submitted_timestamp").alias("last_date"),
     )
     keys = infer_keys(responses).select("content_item_name", "content_item_id", "inferred_key")
-    return per.join(keys, "content_item_name", "inner")
+    found = per.join(keys, "content_item_name", "inner")
+    if item_versions is None:
+        return found
+    content = _current_content(item_versions).select("content_item_name", "tags", "count_choices")
+    return found.join(content, "content_item_name", "inner" if bank else "left")
 
 
 def _with_points(df: DataFrame, item_versions: DataFrame) -> DataFrame:
@@ -224,8 +247,13 @@ def sitting_report(working: DataFrame, item_versions: DataFrame) -> DataFrame:
     )
 
 
-def student_report(working: DataFrame, item_versions: DataFrame, form_specs: DataFrame) -> DataFrame:
-    """Per student: forms taken, panel length, points seen and attempted, score, shares, sittings per form."""
+def student_report(working: DataFrame, item_versions: DataFrame, form_specs: DataFrame | None) -> DataFrame:
+    """Per student: forms taken, panel length, points seen and attempted, score, shares, sittings per form.
+
+    The panel length sums the lengths of the forms taken. Practice banks have no fixed length:
+    without ``form_specs`` it is the number of items delivered in all of the student's
+    sittings, repeated exposures included.
+    """
     df = _with_points(without_repeats(working), item_versions)
     att = _attempted(df)
     totals = df.groupBy("student_id").agg(
@@ -234,11 +262,14 @@ def student_report(working: DataFrame, item_versions: DataFrame, form_specs: Dat
         F.sum(F.when(att, F.col("max_points"))).alias("points_attempted"),
         F.sum(F.when(att, F.col("item_score"))).alias("score"),
     )
-    lengths = form_specs.groupBy("template_name").agg(F.max("num_questions").alias("_len"))
+    if form_specs is None:
+        lengths, taken = working.groupBy("student_id", "template_name").agg(F.count("*").alias("_len")), ["student_id", "template_name"]
+    else:
+        lengths, taken = form_specs.groupBy("template_name").agg(F.max("num_questions").alias("_len")), ["template_name"]
     per_form = (
         df.groupBy("student_id", "template_name")
         .agg(F.count_distinct("activity_id").alias("_sittings"))
-        .join(lengths, "template_name", "left")
+        .join(lengths, taken, "left")
         .groupBy("student_id")
         .agg(
             F.coalesce(F.sum("_len"), F.lit(0)).cast("bigint").alias("panel_length"),
