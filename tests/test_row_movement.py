@@ -21,7 +21,7 @@ def working(spark):
     return with_tracking(working_responses(spark.createDataFrame([], RESPONSES), spark.createDataFrame([], SITTINGS)))
 
 
-@pytest.mark.parametrize("rule", [rules.keep_mapped_sections, rules.drop_low_section_count])
+@pytest.mark.parametrize("rule", [rules.keep_mapped_sections, rules.drop_low_section_count, rules.drop_low_section_rate])
 def test_section_rules_do_not_shuffle_by_section(spark, working, rule):
     assert not re.search(r"hashpartitioning\(section_title", plan(rule(working, section_map(spark), 1)))
 
