@@ -1,4 +1,4 @@
-"""Rules on large response tables: rows are not gathered by the few sections or forms."""
+"""Rules on large response tables: rows are not gathered by the few sections or forms, nor sorted for a join."""
 
 from __future__ import annotations
 
@@ -29,3 +29,8 @@ def test_section_rules_do_not_shuffle_by_section(spark, working, rule):
 def test_form_limits_do_not_shuffle_by_form(spark, working):
     forms = spark.createDataFrame([("Form A", 5, 0.75, 60)], "template_name string, num_questions int, response_threshold double, minutes_allowed int")
     assert "hashpartitioning(template_name#" not in plan(rules.attach_form_limits(working, forms, 1)).split("BroadcastExchange")[0]
+
+
+def test_responses_are_sorted_once_for_slow_sections(working):
+    found = plan(rules.drop_slow_section_sittings(working, 1, 30))
+    assert "SortMergeJoin" not in found and len(re.findall(r"\bSort \[", found)) == 1
