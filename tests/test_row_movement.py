@@ -34,3 +34,8 @@ def test_form_limits_do_not_shuffle_by_form(spark, working):
 def test_responses_are_sorted_once_for_slow_sections(working):
     found = plan(rules.drop_slow_section_sittings(working, 1, 30))
     assert "SortMergeJoin" not in found and len(re.findall(r"\bSort \[", found)) == 1
+
+
+def test_repeated_items_are_found_in_one_shuffle(working):
+    found = plan(rules.handle_repeat_items(working, 1))
+    assert "Join" not in found.replace("ShuffledHashJoin", "", 1) and found.count("hashpartitioning(student_id") == 1
