@@ -10,6 +10,9 @@ from examflow.operators import rules
 from examflow.operators.working import with_tracking, working_responses
 from examflow.plans.cleaning_steps import section_map
 from examflow.sources.schemas import RESPONSES, SITTINGS
+from examflow.sources.tables import Tables
+from examflow.streaming.clean_stream import STUDENTS, TAGGED, current_result
+from examflow.streaming.files import write_batch
 
 
 def plan(df) -> str:
@@ -39,3 +42,13 @@ def test_responses_are_sorted_once_for_slow_sections(working):
 def test_repeated_items_are_found_in_one_shuffle(working):
     found = plan(rules.handle_repeat_items(working, 1))
     assert "Join" not in found.replace("ShuffledHashJoin", "", 1) and found.count("hashpartitioning(student_id") == 1
+
+
+def test_rows_of_the_newest_delivery_need_no_lookup(spark, sf0001, tmp_path):
+    for batch, rows in enumerate([[(1, "old"), (2, "kept")], [(1, "new"), (3, "new")]]):
+        delivered = spark.createDataFrame(rows, "student_id long, value string")
+        write_batch(delivered, str(tmp_path), TAGGED, batch)
+        write_batch(delivered.select("student_id"), str(tmp_path), STUDENTS, batch)
+    current = current_result(Tables(spark, sf0001), str(tmp_path)).tagged
+    assert sorted(map(tuple, current.collect())) == [(1, "new"), (2, "kept"), (3, "new")]
+    assert "Join" not in plan(current).split("FileScan")[0]
