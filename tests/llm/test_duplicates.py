@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -129,3 +130,15 @@ def test_similar_lines_equal_brute_force(spark):
                 group = [low if g == high else g for g in group]
     found = remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if r.text} == set(group)
+
+
+def test_search_for_similar_lines_stores_little(spark):
+    # Random letters, made up for the test; every line has a near copy.
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=600)) for _ in range(1500)]
+    texts = lines + [line[:-1] + "é" for line in lines]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("llm-*"))
+    remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2))
+    stored = sum(f.stat().st_size for path in set(folder.glob("llm-*")) - before for f in path.rglob("*.parquet"))
+    assert stored < 2 * sum(map(len, texts))
