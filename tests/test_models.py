@@ -151,6 +151,16 @@ def test_planted_copiers_are_found_without_comparing_all(spark):
     assert found == {(7, 1000): pytest.approx(1), (7, 1001): pytest.approx(1), (1000, 1001): pytest.approx(1)}
 
 
+def test_students_who_share_few_answers_are_not_compared(spark):
+    # All 30 share two rare wrong answers; their other wrong answers differ, and 300 more students answer everything right.
+    rows = [(s, item, "1", 0.0, 1, None) for s in range(30) for item in ("x", "y")]
+    rows += [(s, f"i{i}", str(1 + (s + i) % 15), 0.0, 1, None) for s in range(30) for i in range(12 * (s // 15), 12 * (s // 15) + 12)]
+    rows += [(100 + s, item, "99", 1.0, 1, None) for s in range(300) for item in ["x", "y", *(f"i{i}" for i in range(24))]]
+    sets = copying.answer_sets(responses(spark, rows))
+    assert sets.count() == 30 and copying.likely_pairs(sets, 0.4).count() == 0
+    assert copying.find_answer_copying(responses(spark, rows)).count() == 0
+
+
 def test_thresholds_recover_planted_speeds(spark):
     rng = np.random.default_rng(9)
     planted = {"Quick": (0.1, 1500, 40000, 0.4), "even": (0.5, 3000, 20000, 0.3), "rare": (0.02, 800, 60000, 0.5)}
