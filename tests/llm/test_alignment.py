@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from examflow.llm import alignment
 from examflow.llm.bpe import byte_characters
@@ -71,6 +72,15 @@ def test_equals_a_walk_over_both_token_lists(spark, monkeypatch):
     assert pairs.groupBy("a", "b").count().where("count > 1").isEmpty()
 
 
+def test_tasks_hold_few_chunks(spark, monkeypatch):
+    # Each text is a chunk of its own. The texts are made up for the test.
+    monkeypatch.setattr(alignment, "CHUNK_CHARS", 30)
+    docs = spark.createDataFrame([(i, f"text number {i} of a long series") for i in range(200)], "doc_id long, text string").repartition(2)
+    found, _ = alignment.align_tokenizers(docs)
+    rows = found.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in rows) == 200 and max(r["count"] for r in rows) < 20
+
+
 def test_empty_table(spark):
     found, pairs = alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"))
     assert found.collect() == [] and pairs.collect() == []
