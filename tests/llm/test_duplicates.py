@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
-from examflow.llm.components import connected_components
+from examflow.llm.components import closest_pivots, connected_components
 from examflow.llm.line_dedup import SHINGLE_CHARS, remove_repeated_lines
 from examflow.llm.ngram_join import near_duplicates
 
@@ -142,3 +142,23 @@ def test_search_for_similar_lines_stores_little(spark):
     remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2))
     stored = sum(f.stat().st_size for path in set(folder.glob("llm-*")) - before for f in path.rglob("*.parquet"))
     assert stored < 2 * sum(map(len, texts))
+
+
+def test_pairs_with_pivots_never_outnumber_nodes(spark):
+    rng = random.Random(11)
+    rows = [(bucket, node, node) for node in range(300) for bucket in rng.sample(range(60), 20)]
+    pairs = closest_pivots(spark.createDataFrame(rows, "bucket long, node long, root long"), 0)
+    assert 150 <= pairs.count() <= 300
+
+
+def test_searches_leave_only_their_result(spark):
+    # Random words, made up for the test; every text has a near copy.
+    rng = random.Random(12)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(200)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts + [t + " end" for t in texts])), "doc_id long, text string")
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    for search, rows in ((near_duplicates, 1000), (remove_repeated_lines, 1000)):
+        before = set(folder.glob("llm-*"))
+        found = search(docs)
+        assert len(set(folder.glob("llm-*")) - before) == 1
+        assert found.count() == rows
