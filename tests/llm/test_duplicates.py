@@ -144,6 +144,23 @@ def test_search_for_similar_lines_stores_little(spark):
     assert stored < 2 * sum(map(len, texts))
 
 
+def test_similar_lines_of_few_shingles_are_found(spark):
+    # Periodic lines, made up for the test: sets of 6 and 8 shingles, or 30 and 40, that are similar at exactly 75 percent.
+    rng = random.Random(10)
+    texts, expected = [], 0
+    for size in [6] * 30 + [30] * 30:
+        period = "".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(size))
+        extra = "".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(size // 3 - 7)) if size > 6 else ""
+        line = period * (1 + 80 // size)
+        other = line + (extra + period[:7] if extra else "\u3041\u3042")
+        sets = [{x[i : i + SHINGLE_CHARS] for i in range(len(x) - SHINGLE_CHARS + 1)} for x in (line, other)]
+        assert 100 * len(sets[0] & sets[1]) >= 75 * len(sets[0] | sets[1])
+        texts += [line, other]
+        expected += 1
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("text != ''").count() == expected
+
+
 def test_pairs_with_pivots_never_outnumber_nodes(spark):
     rng = random.Random(11)
     rows = [(bucket, node, node) for node in range(300) for bucket in rng.sample(range(60), 20)]
