@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
+from examflow.llm import ngram_join
 from examflow.llm.components import closest_pivots, connected_components
 from examflow.llm.line_dedup import SHINGLE_CHARS, remove_repeated_lines
 from examflow.llm.ngram_join import near_duplicates
@@ -179,3 +180,30 @@ def test_searches_leave_only_their_result(spark):
         found = search(docs)
         assert len(set(folder.glob("llm-*")) - before) == 1
         assert found.count() == rows
+
+
+def _compared(monkeypatch, module, step, search):
+    """How many pairs ``search`` hands to ``step`` of ``module``."""
+    counts, original = [], getattr(module, step)
+
+    def counted(pairs, nodes, percent):
+        counts.append(pairs.count())
+        return original(pairs, nodes, percent)
+
+    monkeypatch.setattr(module, step, counted)
+    search()
+    return sum(counts)
+
+
+def test_a_group_of_near_copies_takes_few_comparisons_of_texts(spark, monkeypatch):
+    # Random words, made up for the test: copies of one text, most of them similar to only a part of the others.
+    rng = random.Random(13)
+    words = [str(rng.randrange(10**6)) for _ in range(150)]
+    texts = []
+    for i in range(600):
+        edited = list(words)
+        for _ in range(1 + i % 3):
+            edited[rng.randrange(len(edited))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(edited))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert _compared(monkeypatch, ngram_join, "_likely", lambda: ngram_join.near_duplicates(docs)) < 4 * len(texts)
