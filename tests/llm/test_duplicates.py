@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
-from examflow.llm import ngram_join
+from examflow.llm import line_dedup, ngram_join
 from examflow.llm.components import closest_pivots, connected_components
 from examflow.llm.line_dedup import SHINGLE_CHARS, remove_repeated_lines
 from examflow.llm.ngram_join import near_duplicates
@@ -207,3 +207,18 @@ def test_a_group_of_near_copies_takes_few_comparisons_of_texts(spark, monkeypatc
         texts.append(" ".join(edited))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert _compared(monkeypatch, ngram_join, "_likely", lambda: ngram_join.near_duplicates(docs)) < 4 * len(texts)
+
+
+def test_a_group_of_near_copies_takes_few_comparisons_of_lines(spark, monkeypatch):
+    # Random letters, made up for the test: copies of one line, most of them similar to only a part of the others.
+    rng = random.Random(14)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    line = rng.choices(letters, k=400)
+    lines = []
+    for i in range(600):
+        edited = list(line)
+        for _ in range(2 + i % 4):
+            edited[rng.randrange(len(edited))] = rng.choice(letters)
+        lines.append("".join(edited))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert _compared(monkeypatch, line_dedup, "verified", lambda: remove_repeated_lines(docs)) < 4 * len(lines)
